@@ -25,8 +25,7 @@ def horizon_volatility(clock: DataFrame) -> DataFrame:
     out = rolling_std(clock, "ret", 2, keys=KEYS, order="date", out="vol_1")
     for n in HORIZONS:
         out = rolling_std(out, "ret", n, keys=KEYS, order="date", out=f"vol_{n}")
-        out = out.withColumn(f"vol_{n}", F.col(f"vol_{n}") * math.sqrt(n))
-    return out
+    return out.withColumns({f"vol_{n}": F.col(f"vol_{n}") * math.sqrt(n) for n in HORIZONS})
 
 
 def normalized_returns(clock: DataFrame) -> DataFrame:

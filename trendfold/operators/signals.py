@@ -70,13 +70,19 @@ def macd_normalized(df: DataFrame, *, index: str = "price_index", pairs=HORIZON_
     ``q`` of its window exist (first ``y`` at row 313) or on a zero std.
     Requires :func:`macd`.
     """
-    out = rolling_std(df, index, INDEX_VOL_ROWS, keys=KEYS, order="obs_i", out="__p_std", range_order=True)
-    out = out.withColumn("__p_std", F.when(F.col(index).isNotNull(), F.col("__p_std")))
-    for fast, slow in pairs:
-        name = pair_name(fast, slow)
-        out = out.withColumn(f"__q_{name}", safe_div(F.col(f"macd_{name}"), F.col("__p_std")))
-        out = rolling_std(out, f"__q_{name}", SIGNAL_VOL_ROWS, keys=KEYS, order="obs_i", out=f"__qs_{name}", range_order=True)
-        out = out.withColumn(f"y_{name}", safe_div(F.col(f"__q_{name}"), F.col(f"__qs_{name}")))
+    out = rolling_std(df, index, INDEX_VOL_ROWS, keys=KEYS, order="date", out="__p_std", position="obs_i")
+    names = [pair_name(fast, slow) for fast, slow in pairs]
+    out = out.withColumns({f"__q_{nm}": safe_div(F.col(f"macd_{nm}"), F.col("__p_std")) for nm in names})
+    out = rolling_std(
+        out,
+        [f"__q_{nm}" for nm in names],
+        SIGNAL_VOL_ROWS,
+        keys=KEYS,
+        order="date",
+        out=[f"__qs_{nm}" for nm in names],
+        position="obs_i",
+    )
+    out = out.withColumns({f"y_{nm}": safe_div(F.col(f"__q_{nm}"), F.col(f"__qs_{nm}")) for nm in names})
     return out.drop("__p_std", *[f"__{x}_{pair_name(a, b)}" for a, b in pairs for x in ("q", "qs")])
 
 

@@ -148,21 +148,21 @@ def exp_weighted_sums(
     whole_block = Window.partitionBy(*keys, blk)
     prior_blocks = Window.partitionBy(*keys).orderBy(blk).rangeBetween(-carry, -1)
 
-    scaled = {}
-    for k, s in enumerate(sums):
-        scaled[k] = F.coalesce(s.term, F.lit(0.0)) * F.pow(F.lit(1.0 / s.decay), F.col(off))
-    for k, s in enumerate(sums):
-        out = out.withColumn(f"{tmp}_L{k}", F.sum(scaled[k]).over(in_block.rowsBetween(UNBOUNDED, CURRENT)))
-        out = out.withColumn(
-            f"{tmp}_E{k}", F.sum(scaled[k]).over(whole_block) * F.lit(s.decay ** (block - 1))
-        )
+    scaled = {k: F.coalesce(sm.term, F.lit(0.0)) * F.pow(F.lit(1.0 / sm.decay), F.col(off)) for k, sm in enumerate(sums)}
+    out = out.withColumns(
+        {f"{tmp}_L{k}": F.sum(scaled[k]).over(in_block.rowsBetween(UNBOUNDED, CURRENT)) for k in scaled}
+    )
+    out = out.withColumns(
+        {f"{tmp}_E{k}": F.sum(scaled[k]).over(whole_block) * F.lit(sm.decay ** (block - 1)) for k, sm in enumerate(sums)}
+    )
     ends = F.struct(F.col(blk).alias("b"), *[F.col(f"{tmp}_E{k}").alias(f"e{k}") for k in range(len(sums))])
     out = out.withColumn(f"{tmp}_C", F.collect_set(ends).over(prior_blocks))
-    for k, s in enumerate(sums):
-        big_d = s.decay**block
+    values = {}
+    for k, sm in enumerate(sums):
+        big_d = sm.decay**block
         carry_k = F.aggregate(F.col(f"{tmp}_C"), F.lit(0.0), _carry_step(f"e{k}", big_d, F.col(blk)))
-        value = F.pow(F.lit(s.decay), F.col(off)) * (F.col(f"{tmp}_L{k}") + F.lit(s.decay) * carry_k)
-        out = out.withColumn(s.out, value)
+        values[sm.out] = F.pow(F.lit(sm.decay), F.col(off)) * (F.col(f"{tmp}_L{k}") + F.lit(sm.decay) * carry_k)
+    out = out.withColumns(values)
     drop = [pos, blk, off, f"{tmp}_C"] + [f"{tmp}_{x}{k}" for k in range(len(sums)) for x in ("L", "E")]
     return out.drop(*drop)
 
@@ -257,27 +257,120 @@ def ewm_std(
 
 def rolling_std(
     df: DataFrame,
-    value: str,
+    value: str | list[str],
     n: int,
     *,
     keys: list[str],
     order: str,
-    out: str | None = None,
-    range_order: bool = False,
+    out: str | list[str] | None = None,
+    position: str | Column | None = None,
 ) -> DataFrame:
-    """Sample standard deviation over the last ``n`` rows; NULL unless all ``n`` exist and are non-null.
-
-    With ``range_order`` the frame is the last ``n`` values of the (integer)
-    ``order`` column instead of the last ``n`` rows, which lets a clock index
-    shared by several rows define the window.
+    """Sample standard deviation over the last ``n`` clock positions; NULL unless all ``n`` are non-null.
+
+    ``value`` may name several columns (with matching ``out`` names); they
+    share every window.  ``position`` is the clock position of each row
+    (default: row number in ``order``); rows sharing a position must carry NULL
+    values, which lets observation-clock windows run on a calendar-clock frame.
+
+    Cost is constant per row, independent of ``n``.  Positions are cut into
+    blocks of ``B >= n``; inside a block, running and trailing (suffix) counts,
+    sums and sums of squares are taken about the block's first value, which
+    keeps them small.  A window spans at most two blocks: the current block's
+    running sums minus those at position ``t - n``, or plus the previous
+    block's suffix after ``t - n`` re-centred on the current reference.  A
+    window whose values are all equal is detected exactly (a run of equal
+    values at least ``n`` long) and gives exactly 0.
     """
-    base = Window.partitionBy(*keys).orderBy(order)
-    frame = base.rangeBetween(-(n - 1), 0) if range_order else base.rowsBetween(-(n - 1), 0)
-    x = F.col(value)
-    return df.withColumn(
-        out or f"std_{n}",
-        F.when(F.count(x).over(frame) == n, F.stddev_samp(x).over(frame)),
-    )
+    values = [value] if isinstance(value, str) else list(value)
+    if out is None:
+        outs = [f"std_{n}"] if len(values) == 1 else [f"{v}_std_{n}" for v in values]
+    else:
+        outs = [out] if isinstance(out, str) else list(out)
+    block = max(MAX_BLOCK, n)
+    tmp = f"__rs{abs(hash((tuple(outs), n))) % 10**8}"
+    pos_col = (F.row_number().over(ordered(keys, order)) - 1) if position is None else _col(position)
+    pos, blk = f"{tmp}_pos", f"{tmp}_b"
+    if n == 2:
+        # Two values: the sample std is |x_t - x_(t-1)| / sqrt(2), exact (0 for equal values).
+        frame = df.withColumn(pos, pos_col.cast("long"))
+        prev_pos = Window.partitionBy(*keys).orderBy(pos).rangeBetween(-1, -1)
+        frame = frame.withColumns({f"{tmp}_{k}_prev": F.max(F.col(v)).over(prev_pos) for k, v in enumerate(values)})
+        frame = frame.withColumns(
+            {
+                outs[k]: F.abs(F.col(v) - F.col(f"{tmp}_{k}_prev")) / F.lit(math.sqrt(2.0))
+                for k, v in enumerate(values)
+            }
+        )
+        return frame.drop(pos, *[f"{tmp}_{k}_prev" for k in range(len(values))])
+    frame = df.withColumn(pos, pos_col.cast("long")).withColumn(blk, F.floor(F.col(pos) / F.lit(block)))
+
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(UNBOUNDED, -1)
+    whole = Window.partitionBy(*keys, blk)
+    run = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(UNBOUNDED, CURRENT)
+    after = Window.partitionBy(*keys, blk).orderBy(F.col(order).desc()).rowsBetween(UNBOUNDED, -1)
+    back = Window.partitionBy(*keys).orderBy(pos).rangeBetween(-n, -n)
+
+    def c(k: int, f: str) -> Column:
+        return F.col(f"{tmp}_{k}_{f}")
+
+    # Previous non-null value (runs of equal values are not broken by NULL rows) and block reference.
+    stage = {}
+    for k, v in enumerate(values):
+        stage[f"{tmp}_{k}_prev"] = F.last(F.col(v), ignorenulls=True).over(before)
+        stage[f"{tmp}_{k}_c"] = F.coalesce(F.first(F.col(v), ignorenulls=True).over(whole), F.lit(0.0))
+    frame = frame.withColumns(stage)
+    stage = {}
+    for k, v in enumerate(values):
+        x = F.col(v)
+        changed = x.isNotNull() & (c(k, "prev").isNull() | (x != c(k, "prev")))
+        stage[f"{tmp}_{k}_chg"] = F.when(changed, F.col(pos))
+    frame = frame.withColumns(stage)
+    stage = {}
+    for k, v in enumerate(values):
+        x = F.col(v)
+        dev = x - c(k, "c")
+        stage[f"{tmp}_{k}_run"] = F.last(c(k, "chg"), ignorenulls=True).over(running(keys, order))
+        stage[f"{tmp}_{k}_p0"] = F.count(x).over(run)
+        stage[f"{tmp}_{k}_p1"] = F.coalesce(F.sum(dev).over(run), F.lit(0.0))
+        stage[f"{tmp}_{k}_p2"] = F.coalesce(F.sum(dev * dev).over(run), F.lit(0.0))
+        stage[f"{tmp}_{k}_a0"] = F.coalesce(F.count(x).over(after), F.lit(0))
+        stage[f"{tmp}_{k}_a1"] = F.coalesce(F.sum(dev).over(after), F.lit(0.0))
+        stage[f"{tmp}_{k}_a2"] = F.coalesce(F.sum(dev * dev).over(after), F.lit(0.0))
+    frame = frame.withColumns(stage)
+    fields = ["c", "p0", "p1", "p2", "a0", "a1", "a2"]
+    stage = {f"{tmp}_sb": F.max(F.col(blk)).over(back)}
+    for k in range(len(values)):
+        for f in fields:
+            stage[f"{tmp}_{k}_s{f}"] = F.max(c(k, f)).over(back)
+    frame = frame.withColumns(stage)
+
+    none_back = F.col(f"{tmp}_sb").isNull()
+    same = F.col(f"{tmp}_sb") == F.col(blk)
+    results = {}
+    for k, v in enumerate(values):
+        delta = c(k, "sc") - c(k, "c")
+        s0 = F.when(none_back, c(k, "p0")).when(same, c(k, "p0") - c(k, "sp0")).otherwise(c(k, "p0") + c(k, "sa0"))
+        s1 = (
+            F.when(none_back, c(k, "p1"))
+            .when(same, c(k, "p1") - c(k, "sp1"))
+            .otherwise(c(k, "p1") + c(k, "sa1") + c(k, "sa0") * delta)
+        )
+        s2 = (
+            F.when(none_back, c(k, "p2"))
+            .when(same, c(k, "p2") - c(k, "sp2"))
+            .otherwise(c(k, "p2") + c(k, "sa2") + F.lit(2.0) * delta * c(k, "sa1") + c(k, "sa0") * delta * delta)
+        )
+        ss = F.greatest(s2 - s1 * s1 / s0, F.lit(0.0))
+        flat = F.col(pos) - c(k, "run") + 1 >= n
+        results[outs[k]] = F.when(
+            F.col(v).isNotNull() & (s0 == n) & F.lit(n >= 2),
+            F.when(flat, F.lit(0.0)).otherwise(F.sqrt(ss / (s0 - 1))),
+        )
+    frame = frame.withColumns(results)
+    drop = [pos, blk, f"{tmp}_sb"]
+    for k in range(len(values)):
+        drop += [f"{tmp}_{k}_{f}" for f in ("prev", "chg", "run", *fields)] + [f"{tmp}_{k}_s{f}" for f in fields]
+    return frame.drop(*drop)
 
 
 def rolling_sum(

@@ -156,3 +156,103 @@ def vol_normalized_index(spark: SparkSession, data_dir: str) -> DataFrame:
     alpha = windows.resolve_alpha(span=60)
     out = windows.ewm_std(out, "ret", keys=["asset"], order="date", alpha=alpha)
     return out.select("asset", "date", F.when(F.col("ewm_std") != 0, F.col("price_index") / F.col("ewm_std")).alias("value"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their names)
+# that state what the panel jobs return; tests compare the Spark jobs with them.
+
+VALID_RECORDS_SQL = """
+SELECT asset, CAST(try_strptime(trade_date, '%Y-%m-%d') AS DATE) AS date,
+       CASE WHEN isnan(ret) THEN NULL ELSE ret END AS ret, source, batch_id, loaded_at
+FROM return_feed
+WHERE regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND try_strptime(trade_date, '%Y-%m-%d') IS NOT NULL
+"""
+
+PANEL_SQL = f"""
+SELECT asset, date, ret, source, loaded_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY asset, date
+    ORDER BY loaded_at DESC, batch_id DESC, source ASC, (ret IS NULL) ASC, ret DESC) AS rk
+  FROM ({VALID_RECORDS_SQL}) v
+) WHERE rk = 1
+"""
+
+QUARANTINE_SQL = """
+SELECT asset, trade_date, ret, source, batch_id, loaded_at,
+       CASE WHEN trade_date IS NULL THEN 'null_date' ELSE 'bad_date' END AS reason
+FROM return_feed
+WHERE trade_date IS NULL
+   OR NOT regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+   OR try_strptime(trade_date, '%Y-%m-%d') IS NULL
+"""
+
+PANEL_PROFILE_SQL = f"""
+SELECT asset, count(*) AS n_rows, count(ret) AS n_obs,
+       min(CASE WHEN ret IS NOT NULL THEN date END) AS first_date,
+       max(CASE WHEN ret IS NOT NULL THEN date END) AS last_date
+FROM ({PANEL_SQL}) p GROUP BY asset
+"""
+
+SERIES_START_SQL = f"""
+SELECT asset, min(date) AS start_date FROM ({PANEL_SQL}) p WHERE ret IS NOT NULL GROUP BY asset
+"""
+
+# Last Monday-to-Friday day of the month of d.
+_LABEL = "(last_day({d}) - CAST(greatest(isodow(last_day({d})) - 5, 0) AS INTEGER))"
+
+TRADING_CALENDAR_SQL = f"""
+SELECT date,
+       CASE WHEN date <= {_LABEL.format(d='date')} THEN {_LABEL.format(d='date')}
+            ELSE {_LABEL.format(d="(date_trunc('month', date) + INTERVAL 1 MONTH)::DATE")} END AS month_end
+FROM (SELECT DISTINCT date FROM ({PANEL_SQL}) p) d
+"""
+
+SELECT_ASSETS_SQL = f"""
+SELECT asset, date, ret FROM ({PANEL_SQL}) p WHERE asset IN ('ZQ1')
+"""
+
+DROP_MISSING_SQL = f"""
+SELECT asset, date, ret FROM ({PANEL_SQL}) p WHERE ret IS NOT NULL
+"""
+
+JOIN_ASSET_METADATA_SQL = f"""
+SELECT p.asset, p.date, p.ret, i.asset_class, i.futures
+FROM ({PANEL_SQL}) p JOIN instruments i ON p.asset = i.asset
+"""
+
+LOAD_INSTRUMENTS_SQL = "SELECT asset, asset_class, futures FROM instruments"
+
+LOAD_SIGNAL_SETS_SQL = """
+SELECT asset, CAST(try_strptime(signal_date, '%Y-%m-%d') AS DATE) AS date, split,
+       max(CASE WHEN isnan(x_t) THEN NULL ELSE x_t END) AS x_t
+FROM signal_sets
+WHERE regexp_full_match(signal_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND try_strptime(signal_date, '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+ALIGN_SIGNALS_SQL = f"""
+WITH p AS ({PANEL_SQL}),
+     s AS (SELECT asset, date, max(x_t) AS x_t FROM ({LOAD_SIGNAL_SETS_SQL}) q GROUP BY 1, 2)
+SELECT coalesce(p.asset, s.asset) AS asset, coalesce(p.date, s.date) AS date, p.ret, s.x_t,
+       p.asset IS NOT NULL AS in_panel, s.asset IS NOT NULL AS in_signals
+FROM p FULL OUTER JOIN s ON p.asset = s.asset AND p.date = s.date
+"""
+
+ANNUAL_MOMENTS_SQL = f"""
+WITH o AS (
+  SELECT asset, date, ret, row_number() OVER w - 1 AS i, product(1 + ret) OVER w AS p
+  FROM ({DROP_MISSING_SQL}) d
+  WINDOW w AS (PARTITION BY asset ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), aw AS (
+  SELECT asset, date, CASE WHEN i = 0 THEN 1.0 ELSE p END AS p FROM o
+), c AS (
+  SELECT asset, p / nullif(lag(p) OVER (PARTITION BY asset ORDER BY date), 0) - 1 AS change FROM aw
+)
+SELECT asset, avg(change) * 252 AS mean, stddev_samp(change) * sqrt(252) AS std,
+       (avg(change) * 252) / nullif(stddev_samp(change) * sqrt(252), 0) AS sharpe_ratio,
+       count(change) AS n_changes
+FROM c GROUP BY asset
+"""

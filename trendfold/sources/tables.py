@@ -10,6 +10,7 @@ returned unchanged and stays lazy.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,26 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or ``None`` when the session names none."""
+    """The cluster's shared checkpoint folder, or ``None`` when the session names none.
+
+    A local-mode session without one (a single machine, as in tests) gets a
+    fresh folder of its own; a cluster session never falls back to a
+    machine-local folder.
+    """
     value = spark.conf.get(CHECKPOINT_CONF, None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if value:
+        if not jdir.isDefined():
+            spark.sparkContext.setCheckpointDir(value)
         return value.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    return jdir.get().rstrip("/") if jdir.isDefined() else None
+    if jdir.isDefined():
+        return jdir.get().rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="trendfold-")
+        spark.conf.set(CHECKPOINT_CONF, folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
+    return None
 
 
 def write_table(
