@@ -126,13 +126,17 @@ def cross_asset_trend(y_rows: DataFrame, assets: DataFrame, *, pairs=HORIZON_PAI
     if ``N + c = 0`` its trend is NULL and nothing changes; otherwise
     ``M <- (M N + s) / (N + c)`` is its trend and ``N <- N + c + 1``.
 
-    The fold is evaluated without a sequential loop.  Assets with ``c = 0``
-    only add 1 to ``N`` (once ``N > 0``), so with ``r`` an asset's rank, ``C``
-    the running count of ``y`` and ``r0`` the first rank with ``c > 0``,
-    ``N`` before rank ``r`` is ``C_before + r - r0``; and ``M`` after rank
-    ``r`` equals ``S * prod f`` with ``S`` the running sum of ``s`` and
-    ``f = N_before / (N_before + c)`` over the ranks with ``c > 0``
-    (``1 / c`` at ``r0``).  Both are running window aggregates per date.
+    The fold is evaluated without a sequential loop.  Every visited asset
+    adds its mean as one more observation, so with ``Sigma = M N`` the state
+    obeys ``Sigma_k = rho_k (Sigma_(k-1) + s_k)``, ``rho_k = N_k / (N_k - 1)``, a
+    linear recurrence solved by running aggregates per date over the assets
+    present that day, in rank order:
+
+    * ``N`` before rank ``r`` is ``C_before + r - r0`` (``C`` the running count
+      of ``y``, ``r0`` the first rank with ``c > 0``); absent assets only add 1;
+    * ``F`` is the running product of ``f = N_before / (N_before + c)`` over
+      ranks with ``c > 0`` (``1 / c`` at ``r0``), so ``prod rho = N * F``;
+    * ``M = F * sum_j s_j / (N_before_j * F_before_j)`` (the first term is ``s`` itself).
 
     ``y_rows``: ``(asset, date, y_...)`` on observation-clock rows.
     ``assets``: the distinct assets of the panel.
@@ -147,18 +151,20 @@ def cross_asset_trend(y_rows: DataFrame, assets: DataFrame, *, pairs=HORIZON_PAI
     by_rank = Window.partitionBy("date").orderBy("rank")
     cum = by_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = by_rank.rowsBetween(Window.unboundedPreceding, -1)
-    rows = (
-        rows.withColumn("r0", F.min(F.when(F.col("c") > 0, F.col("rank"))).over(Window.partitionBy("date")))
-        .withColumn("c_before", F.coalesce(F.sum("c").over(before), F.lit(0)))
-        .withColumn("s_cum", F.sum("s").over(cum))
-    )
+    rows = rows.withColumn("r0", F.min(F.when(F.col("c") > 0, F.col("rank"))).over(Window.partitionBy("date")))
+    rows = rows.withColumn("c_before", F.coalesce(F.sum("c").over(before), F.lit(0)))
     n_before = F.when(F.col("rank") > F.col("r0"), F.col("c_before") + F.col("rank") - F.col("r0")).otherwise(F.lit(0))
     factor = F.when(
         F.col("c") > 0,
         F.when(n_before > 0, n_before / (n_before + F.col("c"))).otherwise(F.lit(1.0) / F.col("c")),
     )
-    rows = rows.withColumn("f", factor).withColumn("f_cum", F.product("f").over(cum))
-    trend = F.when(F.col("rank") >= F.col("r0"), F.col("s_cum") * F.col("f_cum"))
+    rows = rows.withColumn("n_before", n_before).withColumn("f", factor)
+    rows = rows.withColumn("f_cum", F.product("f").over(cum)).withColumn(
+        "f_before", F.coalesce(F.product("f").over(before), F.lit(1.0))
+    )
+    weight = F.when(F.col("rank") > F.col("r0"), F.col("n_before") * F.col("f_before")).otherwise(F.lit(1.0))
+    rows = rows.withColumn("t_cum", F.sum(F.col("s") / weight).over(cum))
+    trend = F.when(F.col("rank") >= F.col("r0"), F.col("f_cum") * F.col("t_cum"))
     return rows.withColumn("trend", trend).select("asset", "date", "trend")
 
 
