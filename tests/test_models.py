@@ -89,3 +89,16 @@ def test_logistic_fit_reaches_the_minimum(alpha, rho):
 def test_rank_auc_with_ties():
     assert logistic.rank_auc(np.array([0.1, 0.1, 0.3, 0.2]), np.array([1, -1, 1, -1])) == pytest.approx(0.625)
     assert logistic.rank_auc(np.array([0.1, 0.2]), np.array([1, 1])) is None
+
+
+def test_sequence_windows_keep_nulls(spark):
+    from trendfold.operators.validation import sequence_windows
+
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(70)]
+    vals = [None if i % 10 == 3 else float(i) for i in range(70)]
+    df = spark.createDataFrame([("a", d, "train", v) for d, v in zip(days, vals)], "asset string, date date, split string, x_t double")
+    rows = sequence_windows(df, steps=63).orderBy("date").collect()
+    assert len(rows) == 7
+    for k, r in enumerate(rows):
+        i = 63 + k
+        assert r["x"] == vals[i - 63:i] and r["y"] == vals[i] and r["date"] == days[i]

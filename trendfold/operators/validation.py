@@ -88,3 +88,23 @@ def fold_scale(folded: DataFrame, *, method: str = "standard", features: list[st
         else:
             raise ValueError(f"unknown scaling {method!r}")
     return out
+
+
+SEQUENCE_STEPS = 63
+
+
+def sequence_windows(series: DataFrame, *, keys: list[str] | None = None, value: str = "x_t", steps: int = SEQUENCE_STEPS) -> DataFrame:
+    """Per series, each position ``i >= steps`` with the previous ``steps`` values as ``x`` and value ``i`` as ``y``.
+
+    NULL values stay NULL elements of ``x`` (they are collected inside a
+    struct, which ``collect_list`` keeps).  The window holds ``steps`` rows, so
+    the cost per output row is the size of the output row.
+    """
+    keys = keys or ["asset", "split"]
+    w = Window.partitionBy(*keys).orderBy("date")
+    frame = w.rowsBetween(-steps, -1)
+    cells = F.collect_list(F.struct(F.col(value).alias("v"))).over(frame)
+    out = series.withColumn("__pos", F.row_number().over(w) - 1).withColumn("__cells", cells)
+    return out.where(F.col("__pos") >= steps).select(
+        *keys, "date", F.transform("__cells", lambda c: c["v"]).alias("x"), F.col(value).alias("y")
+    )

@@ -80,6 +80,11 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scaled_folds(feature_rows(spark, data_dir), "minmax").select("asset", "fold", "date", "role", *m)
 
 
+def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """63-day input windows of the external signal per contract and split, with the next value as target."""
+    return validation.sequence_windows(inputs.signal_sets(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- stand-in scores
 
 
