@@ -1,4 +1,4 @@
-"""Spark jobs against their DuckDB reference SQL on the small and the odd test tables."""
+"""Spark jobs against their DuckDB statements on the small and the odd test tables."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, request, which, job, sql):
+def test_job_matches_duckdb_statement(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     got = job(spark, data_dir).toPandas()
     want = duck(data_dir).execute(sql).df()

@@ -288,11 +288,15 @@ def rolling_std(
         outs = [out] if isinstance(out, str) else list(out)
     block = max(MAX_BLOCK, n)
     tmp = f"__rs{abs(hash((tuple(outs), n))) % 10**8}"
+    pos_name = position if isinstance(position, str) else None
     pos_col = (F.row_number().over(ordered(keys, order)) - 1) if position is None else _col(position)
-    pos, blk = f"{tmp}_pos", f"{tmp}_b"
+    # Reuse one position and block column across calls on the same frame, so windows
+    # partitioned by (keys, block) share their sort.
+    pos = pos_name or f"__pos_{order}"
+    blk = f"__blk{block}_{pos}"
     if n == 2:
         # Two values: the sample std is |x_t - x_(t-1)| / sqrt(2), exact (0 for equal values).
-        frame = df.withColumn(pos, pos_col.cast("long"))
+        frame = df if pos in df.columns else df.withColumn(pos, pos_col.cast("long"))
         prev_pos = Window.partitionBy(*keys).orderBy(pos).rangeBetween(-1, -1)
         frame = frame.withColumns({f"{tmp}_{k}_prev": F.max(F.col(v)).over(prev_pos) for k, v in enumerate(values)})
         frame = frame.withColumns(
@@ -301,8 +305,10 @@ def rolling_std(
                 for k, v in enumerate(values)
             }
         )
-        return frame.drop(pos, *[f"{tmp}_{k}_prev" for k in range(len(values))])
-    frame = df.withColumn(pos, pos_col.cast("long")).withColumn(blk, F.floor(F.col(pos) / F.lit(block)))
+        return frame.drop(*[f"{tmp}_{k}_prev" for k in range(len(values))])
+    frame = df if pos in df.columns else df.withColumn(pos, pos_col.cast("long"))
+    if blk not in frame.columns:
+        frame = frame.withColumn(blk, F.floor(F.col(pos) / F.lit(block)))
 
     before = Window.partitionBy(*keys).orderBy(order).rowsBetween(UNBOUNDED, -1)
     whole = Window.partitionBy(*keys, blk)
@@ -367,7 +373,7 @@ def rolling_std(
             F.when(flat, F.lit(0.0)).otherwise(F.sqrt(ss / (s0 - 1))),
         )
     frame = frame.withColumns(results)
-    drop = [pos, blk, f"{tmp}_sb"]
+    drop = [f"{tmp}_sb"]
     for k in range(len(values)):
         drop += [f"{tmp}_{k}_{f}" for f in ("prev", "chg", "run", *fields)] + [f"{tmp}_{k}_s{f}" for f in fields]
     return frame.drop(*drop)

@@ -317,7 +317,7 @@ def classifier_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables stating what the stand-in evaluation jobs return.
 
 SIGNAL_SCORES_SQL = """

@@ -158,7 +158,7 @@ def vol_normalized_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("asset", "date", F.when(F.col("ewm_std") != 0, F.col("price_index") / F.col("ewm_std")).alias("value"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables (registered as views under their names)
 # that state what the panel jobs return; tests compare the Spark jobs with them.
 

@@ -9,7 +9,7 @@ from trendfold.sources.feed import (
     returns,
     valid_records,
 )
-from trendfold.sources.reference_tables import (
+from trendfold.sources.dimension_tables import (
     check_unique_key,
     load_signal_sets,
     logistic_candidates,
