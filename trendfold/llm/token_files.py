@@ -38,7 +38,7 @@ FILE_TOKENS = 1 << 23
 #: Tokens read at a time.
 READ_TOKENS = 1 << 20
 #: Word spellings whose ids a task remembers.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
 END_ID = 2
 
 _HEADER = struct.Struct("<8sHHQQQ3Q")
