@@ -36,11 +36,26 @@ def align_signals(returns: DataFrame, signal_sets: DataFrame) -> DataFrame:
     )
 
 
-def wide_panel(returns: DataFrame) -> DataFrame:
+def column_names(codes: list[str], taken: tuple[str, ...] = ("date",)) -> list[str]:
+    """A column name for each code: the code itself, or with a number where it differs from an earlier one only in case."""
+    used, names = {t.lower() for t in taken}, []
+    for code in codes:
+        name, n = code, 2
+        while name.lower() in used:
+            name, n = f"{code}_{n}", n + 1
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def wide_panel(returns: DataFrame, assets: list[str] | None = None) -> DataFrame:
     """One row per date, one return column per contract (export layout).
 
-    The contract list becomes the column list, so this is meant for export of
-    a bounded selection of contracts, never as an input to the long-layout
-    operators.
+    ``assets`` names the contracts and their order; by default all contracts of the
+    panel are exported in code-point order.  The list becomes the column list, so
+    this is an export for people and tools, never an input to other operators.
     """
-    return returns.groupBy("date").pivot("asset").agg(F.first("ret"))
+    if assets is None:
+        assets = [r["asset"] for r in returns.select("asset").distinct().orderBy("asset").collect()]
+    wide = returns.groupBy("date").pivot("asset", assets).agg(F.first("ret"))
+    return wide.toDF("date", *column_names(assets))

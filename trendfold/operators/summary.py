@@ -96,10 +96,15 @@ def asset_summary(panel: DataFrame, instruments: DataFrame) -> DataFrame:
         stats.join(starts, "asset")
         .join(instruments.select("asset", "asset_class", "futures"), "asset")
         .select("asset", "start", *rounded, "asset_class", "futures")
-        .orderBy(F.col("asset_class").asc_nulls_last(), F.col("futures").asc_nulls_last(), "asset")
+        .transform(in_report_order)
     )
 
 
+def in_report_order(table: DataFrame) -> DataFrame:
+    """Sort a summary by class, description and contract."""
+    return table.orderBy(F.col("asset_class").asc_nulls_last(), F.col("futures").asc_nulls_last(), "asset")
+
+
 # --------------------------------------------------------------------------- business months
 
 

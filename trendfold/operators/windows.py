@@ -211,7 +211,9 @@ def ewm_mean(
         order=order,
         position=position,
     )
-    return df.withColumn(out, safe_div(F.col(f"{tag}_s"), F.col(f"{tag}_w"))).drop(f"{tag}_s", f"{tag}_w")
+    fresh = F.when(x.isNotNull(), safe_div(F.col(f"{tag}_s"), F.col(f"{tag}_w")))
+    repeated = F.last(fresh, ignorenulls=True).over(running(keys, order))
+    return df.withColumn(out, repeated).drop(f"{tag}_s", f"{tag}_w")
 
 
 def ewm_std(
@@ -228,12 +230,15 @@ def ewm_std(
 
     ``sqrt(max(0, S2 W - S1^2) / (W^2 - W2))`` with ``W = sum u``,
     ``W2 = sum u^2``, ``S1 = sum u x``, ``S2 = sum u x^2``; NULL until two
-    non-null values exist.
+    non-null values exist.  The values are taken relative to the series' first one,
+    so equal values give exactly 0.  A null row repeats the previous result.
     """
     d = 1.0 - alpha
-    x = F.col(value)
-    one = F.when(x.isNotNull(), F.lit(1.0))
     tag = f"__es_{out}"
+    first = F.first(value, ignorenulls=True).over(running(keys, order))
+    df = df.withColumn(f"{tag}_x", F.col(value) - first)
+    x = F.col(f"{tag}_x")
+    one = F.when(x.isNotNull(), F.lit(1.0))
     df = exp_weighted_sums(
         df,
         [
@@ -249,7 +254,8 @@ def ewm_std(
     w, w2, s1, s2 = (F.col(f"{tag}_{n}") for n in ("w", "w2", "s1", "s2"))
     seen = F.count(x).over(running(keys, order))
     var = safe_div(F.greatest(s2 * w - s1 * s1, F.lit(0.0)), w * w - w2)
-    return df.withColumn(out, F.when(seen >= 2, F.sqrt(var))).drop(*[f"{tag}_{n}" for n in ("w", "w2", "s1", "s2")])
+    fresh = F.last(F.when(x.isNotNull() & (F.col(f"{tag}_seen") >= 2), F.sqrt(var)), ignorenulls=True).over(running(keys, order))
+    return df.withColumn(f"{tag}_seen", seen).withColumn(out, fresh).drop(*[f"{tag}_{n}" for n in ("w", "w2", "s1", "s2", "x", "seen")])
 
 
 # --------------------------------------------------------------------------- rolling windows
@@ -390,20 +396,12 @@ def rolling_sum(
 ) -> DataFrame:
     """Plain trailing sums over the last ``n`` rows for each ``n``; NULL unless all ``n`` rows are non-null.
 
-    Each sum is the difference of two running sums (the current one and the
-    one ``n`` rows back), so its cost does not grow with ``n``.
+    Every window is summed on its own, so an extreme value leaves no trace in the
+    sums of later windows.
     """
-    x = F.col(value)
     w = ordered(keys, order)
-    cs_name, cn_name = f"__{prefix}cs", f"__{prefix}cn"
-    out = df.withColumn(cs_name, F.sum(F.coalesce(x, F.lit(0.0))).over(running(keys, order))).withColumn(
-        cn_name, F.count(x).over(running(keys, order))
-    )
+    sums = {}
     for n in ns:
-        cs_back = F.lag(cs_name, n, 0.0).over(w)
-        cn_back = F.lag(cn_name, n, 0).over(w)
-        out = out.withColumn(
-            f"{prefix}{n}",
-            F.when(F.col(cn_name) - cn_back == n, F.col(cs_name) - cs_back),
-        )
-    return out.drop(cs_name, cn_name)
+        last_n = w.rowsBetween(1 - n, CURRENT)
+        sums[f"{prefix}{n}"] = F.when(F.count(value).over(last_n) == n, F.sum(value).over(last_n))
+    return df.withColumns(sums)

@@ -10,11 +10,12 @@ Parquet instead of recomputing the windows after an executor loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendfold.operators import clocks, metrics, portfolio, signals
 from trendfold.operators.metrics import REPORT_COLUMNS
+from trendfold.operators.windows import ordered
 from trendfold.plans import inputs
 from trendfold.sources.tables import Workspace
 
@@ -189,3 +190,63 @@ def trend_backtest_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     days = clocks.panel_days(rets).join(port, "date", "left")
     report = metrics.performance_report(days, "port_ret", count_all_rows=True)
     return report.select(*REPORT_COLUMNS)
+
+
+def _written_strategy(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
+    """The calendar-clock frame with the weight held into each row and the return it earned."""
+    columns = ["asset", "date", "ret", "position", "sigma_daily"]
+    frame = inputs.strategy_frame(inputs.returns(spark, data_dir)).select(*columns)
+    frame = ws.materialize(frame, "strategy_frame", keys=["asset", "date"])
+    unit = portfolio.scaled_return(F.lit(1.0), F.col("position"), F.col("sigma_daily"))
+    by_day = ordered(["asset"], "date")
+    return portfolio.strategy_returns(frame).withColumn("weight", unit).withColumn("held", F.lag("weight").over(by_day))
+
+
+def cost_report(spark: SparkSession, data_dir: str, costs: tuple[int, ...] = (0, 1, 2, 5, 10)) -> DataFrame:
+    """Turnover and risk report of the strategy net of trading costs, one row per cost in basis points."""
+    ws = Workspace(spark)
+    traded = _written_strategy(spark, data_dir, ws).where(F.col("strat_ret").isNotNull())
+    before = F.coalesce(F.lag("held").over(ordered(["asset"], "date")), F.lit(0.0))
+    traded = traded.select("asset", "date", "strat_ret", F.abs(F.col("held") - before).alias("traded"))
+    traded = ws.materialize(traded, "turnover", keys=["asset", "date"])
+    levels = traded.withColumn("cost_bps", F.explode(F.array(*[F.lit(c) for c in costs])))
+    net = F.col("strat_ret") - F.col("cost_bps") / 10_000 * F.col("traded")
+    port = levels.groupBy("cost_bps", "date").agg(F.avg(net).alias("port_ret"), F.avg("traded").alias("traded"))
+    port = ws.materialize(port, "net_portfolio")
+    turnover = port.groupBy("cost_bps").agg((F.avg("traded") * portfolio.DAYS_PER_YEAR).alias("turnover"))
+    report = metrics.performance_report(port, "port_ret", keys=["cost_bps"]).join(turnover, "cost_bps")
+    return ws.materialize(report.select("cost_bps", "turnover", *REPORT_COLUMNS), "report")
+
+
+def benchmark_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk reports of the trend strategy, of holding every contract, and of following the past year's sign.
+
+    All three trade the days on which the trend strategy has a return.  Such a day
+    and the one before it are both observed, so the past year is summed over
+    observed rows alone.
+    """
+    ws = Workspace(spark)
+    unit = portfolio.scaled_return(F.lit(1.0), F.lit(1.0), F.lag("sigma_daily").over(ordered(["asset"], "date")))
+    observed = _written_strategy(spark, data_dir, ws).withColumn("unit", unit).where(F.col("ret").isNotNull())
+    year = F.sum("ret").over(ordered(["asset"], "date").rowsBetween(-252, -1))
+    by_strategy = F.create_map(
+        F.lit("long"), F.col("ret") * F.col("unit"),
+        F.lit("past_year"), F.col("ret") * F.col("unit") * F.signum("year"),
+        F.lit("trend"), F.col("strat_ret"),
+    )
+    days = observed.withColumn("year", year).where(F.col("strat_ret").isNotNull())
+    rets = days.select("date", F.explode(by_strategy).alias("strategy", "strat_ret"))
+    port = ws.materialize(portfolio.portfolio_returns(rets, keys=["strategy"]), "portfolios")
+    return ws.materialize(metrics.performance_report(port, "port_ret", keys=["strategy"]).select("strategy", *REPORT_COLUMNS), "report")
+
+
+def next_day_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's target weight for the next trading day, the weight held now, and the trade between them."""
+    ws = Workspace(spark)
+    last = _written_strategy(spark, data_dir, ws).groupBy("asset").agg(F.max(F.struct("date", "weight", "held")).alias("row"))
+    days = clocks.trading_calendar(inputs.panel(spark, data_dir)).select("date")
+    after = Window.orderBy(F.col("date").desc())
+    stale = days.select(F.col("date").alias("as_of"), (F.row_number().over(after) - 1).cast("long").alias("days_stale"))
+    weights = last.select("asset", F.col("row.date").alias("as_of"), F.col("row.weight").alias("target"), F.col("row.held").alias("held"))
+    trade = F.coalesce("target", F.lit(0.0)) - F.coalesce("held", F.lit(0.0))
+    return ws.materialize(weights.join(stale, "as_of").select("asset", "as_of", "target", "held", trade.alias("trade"), "days_stale"), "trades")

@@ -11,31 +11,27 @@ from pyspark.sql import functions as F
 
 from trendfold.operators import clocks, joins, signals, summary, windows
 from trendfold.plans import inputs
-from trendfold.sources import quarantine
-from trendfold.sources.tables import write_table
+from trendfold.sources import check_unique_key, quarantine, wide_files
+from trendfold.sources.tables import Workspace
 
 DEFAULT_SELECTION = ["ZQ1"]
 
 
 def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated and merged returns panel, one row per contract and trading day."""
-    return inputs.panel(spark, data_dir)
+    """Validated and merged returns panel, one row per contract and trading day, as a written table."""
+    return Workspace(spark).materialize(inputs.panel(spark, data_dir), "panel", keys=["asset", "date"])
 
 
 def quarantine_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw feed records rejected by date validation, with the reason."""
-    return quarantine(inputs.feed(spark, data_dir))
-
-
-def write_panel(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the panel (clustered by asset, sorted by date) and the quarantine beside it."""
-    write_table(load_returns(spark, data_dir), f"{out_dir}/panel", keys=["asset", "date"])
-    write_table(quarantine_returns(spark, data_dir), f"{out_dir}/quarantine")
+    """Raw feed records rejected by date validation, with the reason, as a written table."""
+    return Workspace(spark).materialize(quarantine(inputs.feed(spark, data_dir)), "quarantine")
 
 
 def load_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contract dimension, text kept exactly as delivered."""
-    return inputs.instruments(spark, data_dir)
+    """The contract dimension as a written table: text kept exactly as delivered, codes unique and never null."""
+    table = Workspace(spark).materialize(inputs.instruments(spark, data_dir), "instruments")
+    check_unique_key(table, "asset")
+    return table
 
 
 def load_signal_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +48,7 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_assets(spark: SparkSession, data_dir: str, assets: list[str] | None = None) -> DataFrame:
-    return clocks.select_assets(inputs.panel(spark, data_dir), assets or DEFAULT_SELECTION)
+    return clocks.select_assets(inputs.panel(spark, data_dir), DEFAULT_SELECTION if assets is None else assets)
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +88,18 @@ def skew_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rounded per-contract overview, sorted by class and description."""
-    return summary.asset_summary(inputs.returns(spark, data_dir), inputs.instruments(spark, data_dir))
+    """Rounded per-contract overview, sorted by class and description; also written in that order."""
+    table = summary.asset_summary(inputs.returns(spark, data_dir), inputs.instruments(spark, data_dir))
+    return summary.in_report_order(Workspace(spark).materialize(table, "asset_summary"))
+
+
+def load_wide_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide return files as a written panel, one row per contract and day; rejected lines are written beside it."""
+    space = Workspace(spark)
+    lines = wide_files.parsed_lines(spark.read.parquet(inputs.table_path(data_dir, "return_files")))
+    lines = space.materialize(lines, "wide_lines")
+    space.materialize(wide_files.rejected_lines(lines), "rejected_lines")
+    return space.materialize(wide_files.long_returns(lines), "wide_returns", keys=["asset", "date"])
 
 
 def month_end_last(spark: SparkSession, data_dir: str) -> DataFrame:

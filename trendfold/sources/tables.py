@@ -4,8 +4,7 @@ Long jobs write their intermediate tables (panel, signal table, portfolio,
 fold scores) into the shared folder named by the session's
 ``spark.checkpoint.dir``.  Reading a written table back cuts the lineage, so a
 lost executor costs a re-read of Parquet instead of a recomputation of every
-window upstream.  When no shared folder is configured the DataFrame is
-returned unchanged and stays lazy.
+window upstream.  On a cluster without a shared folder these jobs raise an error.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str | None:
         return value.rstrip("/")
     if jdir.isDefined():
         return jdir.get().rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
         folder = tempfile.mkdtemp(prefix="trendfold-")
         spark.conf.set(CHECKPOINT_CONF, folder)
         spark.sparkContext.setCheckpointDir(folder)
@@ -83,8 +82,6 @@ class Workspace:
 
     def materialize(self, df: DataFrame, name: str, *, keys: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` and return the table read back (a lineage cut)."""
-        if self.root is None:
-            return df
         target = self.path(name)
         write_table(df, target, keys=keys)
         return self.spark.read.parquet(target)
