@@ -37,14 +37,14 @@ class Rule:
     highest: float | None = None
     from_words: int = 0
 
-    def broken(self) -> Column:
-        whole = F.col(self.whole) if self.whole else F.lit(1)
+    def broken(self, counts: Column) -> Column:
+        part, whole = counts[self.part], counts[self.whole] if self.whole else F.lit(1)
         failed = F.lit(False)
         if self.lowest is not None:
-            failed = failed | (F.col(self.part) < self.lowest * whole)
+            failed = failed | (part < self.lowest * whole)
         if self.highest is not None:
-            failed = failed | (F.col(self.part) > self.highest * whole)
-        return failed & (F.col("n_words") >= self.from_words)
+            failed = failed | (part > self.highest * whole)
+        return failed & (counts["n_words"] >= self.from_words)
 
 
 #: Production thresholds.  The first and last alone make up ``base_failed``.
@@ -59,8 +59,13 @@ RULES = (
 BASE_RULES = ("few_words", "repeated_words")
 
 
-def text_counts(text: Column) -> dict[str, Column]:
-    """The counts that rules compare, over the whole text; null counts as empty."""
+#: Names of the counts, in the order of their groups.
+WORD_COUNTS = ("n_words", "word_chars", "n_stop_words", "n_repeat_words")
+LINE_COUNTS = ("n_lines", "n_dup_lines")
+
+
+def text_counts(text: Column) -> Column:
+    """The counts that rules compare as one struct, over the whole text; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     zero = F.lit(0).cast("long")
 
@@ -81,24 +86,30 @@ def text_counts(text: Column) -> dict[str, Column]:
         )
 
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_like(line, F.lit(WORD)))
-    return {
-        "by_word": let(words_of(text), of_words),
-        "by_line": let(lines, of_lines),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
-    }
+    groups = F.struct(
+        let(words_of(text), of_words).alias("words"),
+        let(lines, of_lines).alias("lines"),
+        F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+    )
+    named = lambda c, group, names: [c[group][n].alias(n) for n in names]
+    return let(groups, lambda c: F.struct(*named(c, "words", WORD_COUNTS), *named(c, "lines", LINE_COUNTS), c["n_symbols"].alias("n_symbols")))
+
+
+def failed_rules(counts: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Names of the rules that the counts break, in table order."""
+    return F.array_compact(F.array(*[F.when(r.broken(counts), F.lit(r.name)) for r in rules]))
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """Add the counts, ``failed_rules`` (names, in table order) and ``kept`` to every row.
+    """Add the counts, ``failed_rules`` and ``kept`` to every row.
 
     Null and empty texts have no words and fail the word minimum.  Repeated rows
     are judged alike, an empty table gives an empty one.  The input's columns are
     kept inside the struct ``row``, so their names cannot clash.
     """
-    counted = docs.select(F.struct("*").alias("row"), F.struct(*[c.alias(n) for n, c in text_counts(F.col(text)).items()]).alias("c"))
-    flat = counted.select("row", "c.by_word.*", "c.by_line.*", "c.n_symbols")
-    failed = F.array_compact(F.array(*[F.when(r.broken(), F.lit(r.name)) for r in rules]))
-    return flat.withColumn("failed_rules", failed).withColumn("kept", F.size("failed_rules") == 0)
+    judged = let(text_counts(F.col(text)), lambda c: F.struct(c.alias("counts"), failed_rules(c, rules).alias("failed_rules")))
+    flat = docs.select(F.struct("*").alias("row"), judged.alias("judged")).select("row", "judged.counts.*", "judged.failed_rules")
+    return flat.withColumn("kept", F.size("failed_rules") == 0)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +122,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows that pass every production rule, with their own columns."""
-    return judge_quality(docs).where("kept").select("row.*")
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows that pass every rule, with their own columns.
+
+    The whole verdict is one expression, since Spark copies the expressions behind
+    a filter's columns into the filter, once for each time it names them.
+    """
+    return docs.where(let(text_counts(F.col("text")), lambda c: F.size(failed_rules(c, rules)) == 0))
