@@ -54,13 +54,14 @@ def observed_span(panel: DataFrame) -> DataFrame:
     )
 
 
-def calendar_clock(panel: DataFrame, *, num_partitions: int | None = None) -> DataFrame:
+def calendar_clock(panel: DataFrame, *, days: DataFrame | None = None, num_partitions: int | None = None) -> DataFrame:
     """Every panel day from each asset's first to last observed return, with its ret (NULL if absent).
 
-    The result is hash-partitioned by asset.
+    ``days`` gives the panel days where ``panel`` holds only some of the assets.  The
+    result is hash-partitioned by asset.
     """
     span = observed_span(panel)
-    days = panel_days(panel)
+    days = panel_days(panel) if days is None else days
     spine = (
         span.select("asset", F.explode(F.sequence("first_date", "last_date")).alias("date"))
         .join(days, "date")

@@ -12,9 +12,13 @@ each micro-batch is merged with ``foreachBatch``:
   new records - the same reduction as the batch load.  It is idempotent, so a
   replay after a failure changes nothing, and late records of any age are
   applied.
-* Tables are stored in hash buckets of the asset code.  A batch rewrites only
-  the buckets it touches (dynamic partition overwrite); downstream tables are
-  recomputed for those buckets only.
+* Tables are stored in hash buckets of the asset code.  A batch writes new versions
+  of the buckets that it changes, each in a folder of its own, and then a manifest
+  that names every bucket's current version.  A crash before that leaves the old
+  tables in force, and the replayed batch starts from them.  Replaced versions are
+  left for the owner of the folder to delete.
+* A trading day that is new to the panel changes the calendar of every contract whose
+  history covers it, so their strategy returns are computed again too.
 
 Progress is checkpointed under the given folder; a restarted query resumes
 after the last committed batch.
@@ -22,15 +26,25 @@ after the last committed batch.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendfold.operators import clocks, portfolio, signals
 from trendfold.sources.feed import FEED_SCHEMA, _winner_key, quarantine, valid_records
-from trendfold.sources.tables import Workspace
+from trendfold.sources.tables import shared_dir
 
 BUCKETS = 64
 STATE_COLUMNS = ["asset", "date", "ret", "source", "loaded_at", "batch_id"]
+TABLES = {
+    "panel_state": "asset string, date date, ret double, source string, loaded_at timestamp_ntz, batch_id bigint",
+    "signals": "asset string, date date, price_index double, trend double, position double",
+    "strategy": "asset string, date date, strat_ret double",
+    "portfolio": "date date, port_ret double, n_assets bigint",
+}
+MANIFEST = "table string, bucket int, version string"
 
 
 def bucket_of(asset) -> F.Column:
@@ -50,20 +64,45 @@ class FeedStream:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, name: str) -> bool:
+    def _manifest(self) -> tuple[int, str]:
+        """Number and folder name of the last manifest whose write was completed; 0 if there is none."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
-
-    def _read(self, name: str) -> DataFrame | None:
-        return self.spark.read.parquet(self.path(name)) if self._exists(name) else None
-
-    def _overwrite_partitions(self, df: DataFrame, name: str, partition: str) -> None:
-        # Only the partitions present in ``df`` are replaced; the others stay as they are.
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(
-            self.path(name)
-        )
+        marks = jvm.org.apache.hadoop.fs.Path(f"{self.path('manifest')}/*/_SUCCESS")
+        found = marks.getFileSystem(conf).globStatus(marks) or []
+        names = [mark.getPath().getParent().getName() for mark in found]
+        return max(((int(name.partition("-")[0]), name) for name in names), default=(0, ""))
+
+    def _versions(self) -> dict[tuple[str, int], str]:
+        """The current version of each table's buckets."""
+        number, name = self._manifest()
+        if not number:
+            return {}
+        rows = self.spark.read.schema(MANIFEST).json(f"{self.path('manifest')}/{name}").collect()
+        return {(r["table"], r["bucket"]): r["version"] for r in rows}
+
+    def _publish(self, versions: dict[tuple[str, int], str]) -> None:
+        number = self._manifest()[0] + 1
+        rows = [(table, bucket, version) for (table, bucket), version in versions.items()]
+        target = f"{self.path('manifest')}/{number}-{uuid.uuid4().hex}"
+        self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.json(target)
+
+    def _read(self, name: str, versions: dict[tuple[str, int], str] | None = None) -> DataFrame:
+        """Table ``name`` with its ``bucket``, as ``versions`` or the last manifest has it."""
+        versions = self._versions() if versions is None else versions
+        live = [f"{version}/{bucket}" for (table, bucket), version in versions.items() if table == name]
+        schema = f"{TABLES[name]}, version string, bucket int"
+        if not live:
+            return self.spark.createDataFrame([], schema).drop("version")
+        folders = sorted({f"{self.path(name)}/version={place.partition('/')[0]}" for place in live})
+        table = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
+        return table.where(F.concat_ws("/", "version", "bucket").isin(live)).drop("version")
+
+    def _write(self, df: DataFrame, name: str, buckets: list[int], versions: dict[tuple[str, int], str]) -> None:
+        """Write new versions of ``buckets``, which ``df`` holds in full, and note them in ``versions``."""
+        version = f"v{uuid.uuid4().hex}"
+        df.write.partitionBy("bucket").parquet(f"{self.path(name)}/version={version}")
+        versions.update({(name, bucket): version for bucket in buckets})
 
     # ------------------------------------------------------------------ one micro-batch
 
@@ -72,15 +111,18 @@ class FeedStream:
         try:
             rejected = quarantine(batch).withColumn("epoch", F.lit(batch_id))
             if not rejected.isEmpty():
-                self._overwrite_partitions(rejected, "quarantine", "epoch")
+                # A replayed batch replaces its own partition; the others stay as they are.
+                rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(
+                    self.path("quarantine")
+                )
             records = valid_records(batch).select(*STATE_COLUMNS).withColumn("bucket", bucket_of(F.col("asset")))
             touched = [r["bucket"] for r in records.select("bucket").distinct().collect()]
             if not touched:
                 return
-            state = self._read("panel_state")
-            if state is not None:
-                old = state.where(F.col("bucket").isin(touched)).select(*STATE_COLUMNS, "bucket")
-                records = records.unionByName(old)
+            versions = self._versions()
+            state = self._read("panel_state", versions)
+            new_days = clocks.panel_days(records).join(clocks.panel_days(state), "date", "left_anti")
+            records = records.unionByName(state.where(F.col("bucket").isin(touched)))
             merged = (
                 records.groupBy("bucket", "asset", "date")
                 .agg(F.min(F.struct(_winner_key().alias("k"), F.col("batch_id"))).alias("w"))
@@ -94,26 +136,32 @@ class FeedStream:
                     F.col("w.batch_id").alias("batch_id"),
                 )
             )
-            # The merge reads the partitions it replaces: cut the lineage before overwriting them.
-            self._overwrite_partitions(merged.checkpoint(), "panel_state", "bucket")
+            self._write(merged, "panel_state", touched, versions)
             if self.with_signals:
-                self._refresh_downstream(touched)
+                self._refresh_signals(touched, versions)
+            if self.with_portfolio:
+                self._refresh_portfolio(touched, new_days, versions)
+            self._publish(versions)
         finally:
             batch.unpersist()
 
-    def _refresh_downstream(self, touched: list[int]) -> None:
-        panel = self.spark.read.parquet(self.path("panel_state")).where(F.col("bucket").isin(touched))
-        rets = panel.select("asset", "date", "ret")
-        table = signals.trend_signals(clocks.drop_missing(rets))
-        self._overwrite_partitions(table.withColumn("bucket", bucket_of(F.col("asset"))), "signals", "bucket")
-        if not self.with_portfolio:
-            return
-        frame = portfolio.with_trading_vol(signals.signal_frame(clocks.calendar_clock(rets)))
+    def _refresh_signals(self, touched: list[int], versions: dict[tuple[str, int], str]) -> None:
+        panel = self._read("panel_state", versions).where(F.col("bucket").isin(touched))
+        table = signals.trend_signals(clocks.drop_missing(panel.select("asset", "date", "ret")))
+        self._write(table.withColumn("bucket", bucket_of(F.col("asset"))), "signals", touched, versions)
+
+    def _refresh_portfolio(self, touched: list[int], new_days: DataFrame, versions: dict[tuple[str, int], str]) -> None:
+        panel = self._read("panel_state", versions)
+        spans = clocks.observed_span(panel).select("asset", F.explode(F.sequence("first_date", "last_date")).alias("date"))
+        covering = spans.join(new_days, "date").select(bucket_of(F.col("asset")).alias("bucket")).distinct()
+        changed = sorted({*touched, *(r["bucket"] for r in covering.collect())})
+        rets = panel.where(F.col("bucket").isin(changed)).select("asset", "date", "ret")
+        clock = clocks.calendar_clock(rets, days=clocks.panel_days(panel))
+        frame = portfolio.with_trading_vol(signals.signal_frame(clock))
         strat = portfolio.strategy_returns(frame).select("asset", "date", "strat_ret")
-        self._overwrite_partitions(strat.withColumn("bucket", bucket_of(F.col("asset"))), "strategy", "bucket")
-        all_strat = self.spark.read.parquet(self.path("strategy"))
-        port = portfolio.portfolio_returns(all_strat).withColumn("year", F.year("date"))
-        self._overwrite_partitions(port, "portfolio", "year")
+        self._write(strat.withColumn("bucket", bucket_of(F.col("asset"))), "strategy", changed, versions)
+        port = portfolio.portfolio_returns(self._read("strategy", versions))
+        self._write(port.withColumn("bucket", F.lit(0)), "portfolio", [0], versions)
 
     # ------------------------------------------------------------------ running the query
 
@@ -134,21 +182,23 @@ class FeedStream:
     # ------------------------------------------------------------------ reading the tables
 
     def panel(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("panel_state")).select("asset", "date", "ret", "source", "loaded_at")
+        return self._read("panel_state").select("asset", "date", "ret", "source", "loaded_at")
 
     def quarantine_table(self) -> DataFrame:
-        cols = [*FEED_SCHEMA.fieldNames(), "reason"]
-        q = self._read("quarantine")
-        if q is None:
-            return self.spark.createDataFrame([], "asset string, trade_date string, ret double, source string, "
-                                                  "batch_id bigint, loaded_at timestamp_ntz, reason string")
-        return q.select(*cols)
+        schema = f"{', '.join(f'{c.name} {c.dataType.simpleString()}' for c in FEED_SCHEMA)}, reason string"
+        if not self._has_quarantine():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.path("quarantine")).select(*FEED_SCHEMA.fieldNames(), "reason")
+
+    def _has_quarantine(self) -> bool:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path("quarantine"))
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
     def signals(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("signals")).select("asset", "date", "price_index", "trend", "position")
+        return self._read("signals").drop("bucket")
 
     def portfolio(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("portfolio")).select("date", "port_ret", "n_assets")
+        return self._read("portfolio").drop("bucket")
 
 
 def feed_glob(data_dir: str) -> str:
@@ -156,25 +206,27 @@ def feed_glob(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/return_feed*.parquet"
 
 
-def _stream(spark: SparkSession, data_dir: str, **kw) -> FeedStream:
-    ws = Workspace(spark)
-    if not ws.enabled:
+def _stream(spark: SparkSession, data_dir: str, name: str, **kw) -> FeedStream:
+    """Bring the tables of the feed in ``data_dir`` up to date; a later call resumes where this one stopped."""
+    shared = shared_dir(spark)
+    if shared is None:
         raise RuntimeError("streaming jobs need a shared folder: set spark.checkpoint.dir on the session")
-    fs = FeedStream(spark, ws.path("stream"), **kw)
+    source = hashlib.sha256(feed_glob(data_dir).encode()).hexdigest()[:16]
+    fs = FeedStream(spark, f"{shared}/trendfold-stream-{name}-{source}", **kw)
     fs.run(feed_glob(data_dir))
     return fs
 
 
 def stream_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns panel maintained from the feed read as a stream."""
-    return _stream(spark, data_dir).panel()
+    return _stream(spark, data_dir, "returns").panel()
 
 
 def stream_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal table maintained from the feed read as a stream."""
-    return _stream(spark, data_dir, with_signals=True).signals()
+    return _stream(spark, data_dir, "signals", with_signals=True).signals()
 
 
 def stream_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily portfolio maintained from the feed read as a stream."""
-    return _stream(spark, data_dir, with_portfolio=True).portfolio()
+    return _stream(spark, data_dir, "portfolio", with_portfolio=True).portfolio()
