@@ -26,6 +26,8 @@ FEATURE_COLUMNS = ["asset", "date", "ret", *features.FEATURES, "label"]
 RANDOM_DRAWS = 10
 RANDOM_ALPHA_LOW, RANDOM_ALPHA_HIGH = 0.00006, 0.00206
 PENALTIES = ["l1", "l2", "elasticnet"]
+# Mean accuracies that agree in so many digits are equal; the last digits depend on the order of the folds.
+TIE_DIGITS = 12
 
 
 def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +145,12 @@ def logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark).materialize(scores, "validation_scores", keys=["asset", "param_id", "fold"])
 
 
-def _best(scores: DataFrame, cands: DataFrame) -> DataFrame:
+def best_candidates(scores: DataFrame, cands: DataFrame) -> DataFrame:
+    """Each asset's candidate of highest mean accuracy over the folds; of equal ones the first."""
     means = scores.groupBy("asset", "param_id").agg(
         F.avg("accuracy").alias("mean_accuracy"), F.avg("auc").alias("mean_auc")
     )
-    w = Window.partitionBy("asset").orderBy(F.col("mean_accuracy").desc(), "param_id")
+    w = Window.partitionBy("asset").orderBy(F.round("mean_accuracy", TIE_DIGITS).desc(), "param_id")
     best = means.withColumn("rk", F.row_number().over(w)).where(F.col("rk") == 1).drop("rk")
     return best.join(cands.select("param_id", "penalty", "alpha", "l1_ratio"), "param_id").select(
         "asset", "param_id", "penalty", "alpha", "l1_ratio", "mean_accuracy", "mean_auc"
@@ -156,7 +159,7 @@ def _best(scores: DataFrame, cands: DataFrame) -> DataFrame:
 
 def best_logistic_params(spark: SparkSession, data_dir: str) -> DataFrame:
     cands = logistic_candidates(inputs.search_grid(spark, data_dir))
-    return _best(logistic_grid_search(spark, data_dir), cands)
+    return best_candidates(logistic_grid_search(spark, data_dir), cands)
 
 
 def grid_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +200,7 @@ def random_search(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFram
         [(c["param_id"], c["penalty"], c["alpha"], c["l1_ratio"]) for c in cands],
         "param_id bigint, penalty string, alpha double, l1_ratio double",
     )
-    w = Window.partitionBy("asset").orderBy(F.col("mean_accuracy").desc(), "param_id")
+    w = Window.partitionBy("asset").orderBy(F.round("mean_accuracy", TIE_DIGITS).desc(), "param_id")
     return (
         means.join(F.broadcast(table), "param_id")
         .withColumn("best", F.row_number().over(w) == 1)
@@ -220,7 +223,7 @@ class Study:
         self.fits = self.ws.materialize(logistic.fit_per_asset(scaled, grid), "logistic_fit", keys=["asset", "param_id"])
         scores = logistic.validate_folds(_scaled_folds(self.features), grid)
         self.scores = self.ws.materialize(scores, "validation_scores", keys=["asset", "param_id", "fold"])
-        self.best = _best(self.scores, self.cands)
+        self.best = best_candidates(self.scores, self.cands)
 
     def chosen_fits(self) -> DataFrame:
         return self.fits.join(self.best.select("asset", "param_id"), ["asset", "param_id"])
