@@ -61,6 +61,13 @@ def test_quality_keeps_columns_and_takes_empty_tables(docs):
     assert quality_rules.keep_good(docs.limit(0)).isEmpty()
 
 
+def test_one_repeated_line_is_no_fault(spark):
+    body = "Every morning she walked along the river and counted boats until noon."
+    rows = [(1, f"the end\nthe end\n{body}", None), (2, f"the end\nthe end\nthe end\n{body}", None)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["row"]["doc_id"]: r.failed_rules for r in judged} == {1: [], 2: ["repeated_lines"]}
+
+
 def test_repeats_match_brute_force(docs, rows):
     first = {}
     for doc_id, text, _ in rows:

@@ -28,7 +28,10 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a text only if ``lowest <= part / whole <= highest``; texts under ``from_words`` words pass."""
+    """Keep a text only if ``lowest <= part / whole <= highest``.
+
+    Texts with fewer than ``from_words`` words or with ``part`` under ``from_part`` pass.
+    """
 
     name: str
     part: str
@@ -36,6 +39,7 @@ class Rule:
     lowest: float | None = None
     highest: float | None = None
     from_words: int = 0
+    from_part: int = 0
 
     def broken(self, counts: Column) -> Column:
         part, whole = counts[self.part], counts[self.whole] if self.whole else F.lit(1)
@@ -44,16 +48,17 @@ class Rule:
             failed = failed | (part < self.lowest * whole)
         if self.highest is not None:
             failed = failed | (part > self.highest * whole)
-        return failed & (counts["n_words"] >= self.from_words)
+        return failed & (counts["n_words"] >= self.from_words) & (part >= self.from_part)
 
 
-#: Production thresholds.  The first and last alone make up ``base_failed``.
+#: Production thresholds.  The first and last alone make up ``base_failed``.  One line
+#: that comes twice is no fault, even in a text of three lines.
 RULES = (
     Rule("few_words", "n_words", lowest=10),
     Rule("word_length", "word_chars", "n_words", lowest=2, highest=15),
     Rule("symbols", "n_symbols", "n_words", highest=0.1),
     Rule("stop_words", "n_stop_words", "n_words", lowest=0.02, from_words=50),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", highest=0.3),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", highest=0.3, from_part=2),
     Rule("repeated_words", "n_repeat_words", "n_words", highest=0.2),
 )
 BASE_RULES = ("few_words", "repeated_words")
