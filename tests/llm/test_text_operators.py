@@ -113,6 +113,14 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert {r.doc_id: r["group"] for r in near_duplicates.duplicate_groups(docs).collect()} == group
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    base = [f"w{i}" for i in range(100)]
+    near, other = " ".join([*base, "end"]), " ".join(f"v{i}" for i in range(50))
+    texts = [(None, " ".join(base)), (None, near), (None, near), (4, other), (4, other), (4, "a third text"), (5, other), (6, "alone")]
+    left = near_duplicates.first_of_each(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in left) == [(0, "w0"), (4, "a "), (4, "v0"), (6, "al")]
+
+
 def test_large_buckets_are_linked_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
     base = [f"w{i}" for i in range(200)]

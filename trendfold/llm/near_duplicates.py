@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from trendfold.llm.joins import bounded, connected
 from trendfold.llm.word_hash import mix, split_words, text_keys, text_slices, window_hashes, window_mask
@@ -126,6 +127,18 @@ def _buckets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(read, "bucket long, text_key long")
 
 
+def _with_text_keys(rows: DataFrame) -> DataFrame:
+    """``rows`` with the key of each ``text`` as ``text_key``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in text_slices(batch, "text"):
+                keys = text_keys(split_words(piece.column("text"))).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(keys)], [*piece.schema.names, "text_key"])
+
+    return rows.mapInArrow(read, StructType([*rows.schema.fields, StructField("text_key", LongType())]))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of text keys whose texts are similar enough."""
 
@@ -193,18 +206,8 @@ def _links_across(members: DataFrame, texts: DataFrame) -> DataFrame:
     return cut.join(texts, "text_key").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): ``group``, its least ``doc_id``, and ``n_links``.
-
-    Documents are linked if their bags of shingles are at least ``SIMILARITY`` alike,
-    and a group is all that links connect.  Equal word sequences are one text from
-    the start, so their number does not matter.  First every text of a bucket is
-    compared with the bucket's first one.  Only where that leaves a bucket with
-    several groups are their texts compared with each other, since links within a
-    group change nothing.  ``n_links`` counts the verified links of the row's text.
-    Texts without words are equal; null ids get groups like others; an empty table
-    gives an empty one.
-    """
+def _grouped_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``text_key`` of every row, and each text's ``group``, the ``head`` of that and ``n_links``."""
     space = Workspace(docs.sparkSession)
     keyed = space.materialize(_text_keys(docs), "text_keys")
     first = space.materialize(keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id")), "texts")
@@ -214,8 +217,11 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
     involved = first.join(shared.select(F.col("b").alias("text_key")).distinct(), "text_key")
     involved = space.materialize(involved.select(F.col("first_id").alias("doc_id"), "text_key"), "involved")
-    texts = docs.select("doc_id", "text").join(bounded(involved), "doc_id").dropDuplicates(["text_key"])
-    texts = space.materialize(texts.select("text_key", "text"), "involved_texts")
+    # An id may be null or have several texts, so it only narrows the rows down.
+    rows = docs.select("doc_id", "text")
+    rows = rows.where("doc_id is null").union(rows.join(bounded(involved.select("doc_id")), "doc_id", "left_semi"))
+    texts = _with_text_keys(rows.select("text")).join(bounded(involved.select("text_key")), "text_key", "left_semi")
+    texts = space.materialize(texts.dropDuplicates(["text_key"]).select("text_key", "text"), "involved_texts")
 
     stars = _similar(shared.where("a < b").select("a", "b").distinct(), texts)
     links = space.materialize(stars, "star_links")
@@ -232,7 +238,22 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = first.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").join(ends, "text_key", "left")
     texts = space.materialize(texts.withColumn("group", F.coalesce("group", "text_key")), "grouped_texts")
     heads = texts.groupBy("group").agg(F.min("first_id").alias("head"))
-    named = texts.join(heads, "group").select("text_key", "head", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return keyed, texts.join(heads, "group").select("text_key", "group", "head", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def duplicate_groups(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id``, ``text``): ``group``, its least ``doc_id``, and ``n_links``.
+
+    Documents are linked if their bags of shingles are at least ``SIMILARITY`` alike,
+    and a group is all that links connect.  Equal word sequences are one text from
+    the start, so their number does not matter.  First every text of a bucket is
+    compared with the bucket's first one.  Only where that leaves a bucket with
+    several groups are their texts compared with each other, since links within a
+    group change nothing.  ``n_links`` counts the verified links of the row's text.
+    Texts without words are equal; null ids get groups like others; an empty table
+    gives an empty one.
+    """
+    keyed, named = _grouped_texts(docs)
     return keyed.join(named, "text_key").select("doc_id", F.col("head").alias("group"), "n_links")
 
 
@@ -243,7 +264,19 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_of_each(docs: DataFrame) -> DataFrame:
-    """One document of every group: the one with the least id."""
-    later = duplicate_groups(docs).where(~F.col("doc_id").eqNullSafe(F.col("group"))).select(F.col("doc_id").alias("later_id"))
-    later = Workspace(docs.sparkSession).materialize(later, "later_copies")
-    return docs.join(bounded(later), F.col("doc_id") == F.col("later_id"), "left_anti")
+    """One row of every group: one with the least id, or any row if all ids are null."""
+    space = Workspace(docs.sparkSession)
+    keyed, named = _grouped_texts(docs)
+    named = space.materialize(named, "named_texts")
+    shared = keyed.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null")
+    shared = space.materialize(shared.select(F.col("doc_id").alias("shared_id")), "shared_ids")
+    later = keyed.join(named, "text_key").where(~F.col("doc_id").eqNullSafe(F.col("head"))).select(F.col("doc_id").alias("later_id"))
+    later = space.materialize(later.union(shared), "later_copies")
+    single = docs.where(F.col("doc_id").isNotNull()).join(bounded(later), F.col("doc_id") == F.col("later_id"), "left_anti")
+    if shared.isEmpty():
+        return single
+    # Rows whose id does not tell them apart are judged by their texts.
+    unclear = docs.where(F.col("doc_id").isNull()).union(docs.join(bounded(shared), F.col("doc_id") == F.col("shared_id"), "left_semi"))
+    unclear = _with_text_keys(unclear.select(F.struct("*").alias("row"), "text")).select("row", "text_key").join(named, "text_key")
+    kept = unclear.where(F.col("row.doc_id").eqNullSafe(F.col("head"))).dropDuplicates(["group"])
+    return single.union(kept.select("row.*"))
