@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from trendfold.functions.dates import business_month_end, strict_iso_date
-from trendfold.operators.windows import ewm_mean, ewm_std, price_index, rolling_std, rolling_sum
+from trendfold.operators.windows import Trailing, ewm_mean, ewm_std, price_index, rolling_std, rolling_sum, trailing
 
 XS = [0.01, -0.02, None, 0.03, 0.01]
 
@@ -176,3 +177,31 @@ def test_nan_counts_as_missing(spark):
     df = df.withColumn("x", F.when(~F.isnan("x"), F.col("x")))
     out = ewm_mean(df, "x", keys=["asset"], order="t", alpha=0.5)
     assert _column(out, "ewm_mean") == pytest.approx([0.01, 0.01, (0.01 * 0.25 + 0.02) / 1.25])
+
+
+def test_statistics_after_a_long_gap(spark):
+    values = [0.01, -0.02, 0.03] + [None] * 1300 + [0.05, 0.05]
+    got = _column(ewm_std(_series(spark, values), "x", keys=["asset"], order="t", alpha=2 / 61), "ewm_std")
+    exact = [Fraction(x) if x is not None else None for x in values]
+    decay = 1 - Fraction(2, 61)
+    for end in (3 + 1300, 4 + 1300):
+        pairs = [(decay ** (end - i), x) for i, x in enumerate(exact[: end + 1]) if x is not None]
+        w, w2 = sum(u for u, _ in pairs), sum(u * u for u, _ in pairs)
+        s1, s2 = sum(u * x for u, x in pairs), sum(u * x * x for u, x in pairs)
+        assert got[end] == pytest.approx(math.sqrt((s2 * w - s1 * s1) / (w * w - w2)), rel=1e-9)
+    assert got[1303] > 0.03
+    equal = _column(ewm_std(_series(spark, [0.0123, None, 0.0123] + [None] * 900 + [0.0123]), "x", keys=["asset"], order="t", alpha=2 / 61), "ewm_std")
+    assert equal[0] is None and set(equal[2:]) == {0.0}
+
+
+def test_trailing_windows_share_steps(spark):
+    rng = np.random.default_rng(11)
+    values = [1e12, *rng.normal(0, 0.01, 400)]
+    df = trailing(_series(spark, values), [Trailing("x", n, total=f"sum_{n}", std=f"std_{n}") for n in (1, 5, 126, 252)], keys=["asset"], order="t")
+    for n in (1, 5, 126, 252):
+        stds, sums = brute_rolling(values, n)
+        for name, want in ((f"sum_{n}", sums), (f"std_{n}", stds)):
+            for t, g in enumerate(_column(df, name)):
+                assert (g is None) == (want[t] is None)
+                # What is behind the first value is exact to the size of the others.
+                assert g is None or g == pytest.approx(want[t], rel=1e-9, abs=1e-13)

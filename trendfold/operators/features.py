@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendfold.functions.numeric import safe_div
-from trendfold.operators.windows import ordered, rolling_std, rolling_sum
+from trendfold.operators.windows import Trailing, ordered, trailing
 
 KEYS = ["asset"]
 # Trading-day horizons of the normalised-return features (the 1-day figure uses a 2-row std).
@@ -20,21 +20,17 @@ HORIZONS = (21, 63, 126, 252)
 FEATURES = ["nr_1", "nr_21", "nr_63", "nr_126", "nr_252"]
 
 
-def horizon_volatility(clock: DataFrame) -> DataFrame:
-    """``vol_1`` = 2-row sample std; ``vol_n`` = n-row sample std * sqrt(n) for each horizon."""
-    out = rolling_std(clock, "ret", 2, keys=KEYS, order="date", out="vol_1")
-    for n in HORIZONS:
-        out = rolling_std(out, "ret", n, keys=KEYS, order="date", out=f"vol_{n}")
+def horizon_volatility(clock: DataFrame, *, sums: bool = False) -> DataFrame:
+    """``vol_1`` = 2-row sample std; ``vol_n`` = n-row sample std * sqrt(n) for each horizon, with ``sum_n`` if wanted."""
+    windows = [Trailing("ret", 2, std="vol_1"), *(Trailing("ret", n, total=f"sum_{n}" if sums else None, std=f"vol_{n}") for n in HORIZONS)]
+    out = trailing(clock, windows, keys=KEYS, order="date")
     return out.withColumns({f"vol_{n}": F.col(f"vol_{n}") * math.sqrt(n) for n in HORIZONS})
 
 
 def normalized_returns(clock: DataFrame) -> DataFrame:
     """``nr_1 = ret / vol_1`` and ``nr_n = sum_n / vol_n``; NULL on a NULL side or a zero divisor."""
-    out = rolling_sum(horizon_volatility(clock), "ret", list(HORIZONS), keys=KEYS, order="date")
-    out = out.withColumn("nr_1", safe_div(F.col("ret"), F.col("vol_1")))
-    for n in HORIZONS:
-        out = out.withColumn(f"nr_{n}", safe_div(F.col(f"sum_{n}"), F.col(f"vol_{n}")))
-    return out
+    out = horizon_volatility(clock, sums=True).withColumn("nr_1", safe_div(F.col("ret"), F.col("vol_1")))
+    return out.withColumns({f"nr_{n}": safe_div(F.col(f"sum_{n}"), F.col(f"vol_{n}")) for n in HORIZONS})
 
 
 def trend_label(signals: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """Trend signals: price index, MACD of the index, normalised MACD, trend estimate and position.
 
 The operators accept an asset series on either clock - columns
-``(asset, date, ret)`` with ``ret`` possibly NULL.  The observation-clock
-index ``obs_i`` (0, 1, 2, ... over rows with a return) is derived with a
-running count, and every observation-clock statistic is computed over
-``obs_i`` with NULL terms on the other rows.  The signals of a calendar-clock
-frame therefore come out of the same per-asset partitioning as the calendar
-statistics the backtest needs, without a join between the two clocks.
+``(asset, date, ret)`` with ``ret`` possibly NULL.  Every observation-clock
+statistic is a window over the rows with a return (``observed``), apart from the
+others.  The signals of a calendar-clock frame therefore come out of the same
+per-asset partitioning as the calendar statistics the backtest needs, without a
+join between the two clocks.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendfold.functions.numeric import position_from_trend, safe_div
-from trendfold.operators.windows import ExpSum, exp_weighted_sums, rolling_std, running
+from trendfold.operators.windows import ExpSum, Trailing, exp_weighted_sums, running, trailing
 
 KEYS = ["asset"]
+CLOCK = ["asset", "observed"]
 # Fast and slow horizons of the three MACD pairs; each uses alpha = 1 / horizon.
 HORIZON_PAIRS = ((8, 24), (16, 48), (32, 96))
 # Rows of index volatility that normalise a MACD, and rows of MACD volatility that normalise it again.
@@ -30,12 +30,16 @@ def pair_name(fast: int, slow: int) -> str:
 
 
 def with_observation_index(df: DataFrame, *, ret: str = "ret") -> DataFrame:
-    """Add ``obs_i`` (observation-clock row), ``price_index`` (compounded, NULL off the clock)
+    """Add ``observed``, ``obs_i`` (observation-clock row), ``price_index`` (compounded, NULL off the clock)
     and ``price_index_as_written`` (the same with row 0 set to 1, the first return not rebased)."""
     cum = running(KEYS, "date")
     observed = F.col(ret).isNotNull()
-    out = df.withColumn("obs_i", F.count(ret).over(cum) - 1).withColumn(
-        "price_index", F.when(observed, F.product(F.lit(1.0) + F.col(ret)).over(cum))
+    out = df.withColumns(
+        {
+            "observed": observed,
+            "obs_i": F.count(ret).over(cum) - 1,
+            "price_index": F.when(observed, F.product(F.lit(1.0) + F.col(ret)).over(cum)),
+        }
     )
     return out.withColumn(
         "price_index_as_written",
@@ -53,7 +57,7 @@ def macd(df: DataFrame, *, index: str = "price_index", pairs=HORIZON_PAIRS) -> D
     horizons = sorted({h for pair in pairs for h in pair})
     value = F.col(index)
     sums = [ExpSum(f"__ms_{h}", 1.0 - 1.0 / h, value) for h in horizons]
-    out = exp_weighted_sums(df, sums, keys=KEYS, order="date", position="obs_i")
+    out = exp_weighted_sums(df, sums, keys=CLOCK, order="date")
     for h in horizons:
         d = 1.0 - 1.0 / h
         weight = (F.lit(1.0) - F.pow(F.lit(d), F.col("obs_i") + 1)) / F.lit(1.0 - d)
@@ -70,18 +74,10 @@ def macd_normalized(df: DataFrame, *, index: str = "price_index", pairs=HORIZON_
     ``q`` of its window exist (first ``y`` at row 313) or on a zero std.
     Requires :func:`macd`.
     """
-    out = rolling_std(df, index, INDEX_VOL_ROWS, keys=KEYS, order="date", out="__p_std", position="obs_i")
+    out = trailing(df, [Trailing(index, INDEX_VOL_ROWS, std="__p_std")], keys=CLOCK, order="date")
     names = [pair_name(fast, slow) for fast, slow in pairs]
     out = out.withColumns({f"__q_{nm}": safe_div(F.col(f"macd_{nm}"), F.col("__p_std")) for nm in names})
-    out = rolling_std(
-        out,
-        [f"__q_{nm}" for nm in names],
-        SIGNAL_VOL_ROWS,
-        keys=KEYS,
-        order="date",
-        out=[f"__qs_{nm}" for nm in names],
-        position="obs_i",
-    )
+    out = trailing(out, [Trailing(f"__q_{nm}", SIGNAL_VOL_ROWS, std=f"__qs_{nm}") for nm in names], keys=CLOCK, order="date")
     out = out.withColumns({f"y_{nm}": safe_div(F.col(f"__q_{nm}"), F.col(f"__qs_{nm}")) for nm in names})
     return out.drop("__p_std", *[f"__{x}_{pair_name(a, b)}" for a, b in pairs for x in ("q", "qs")])
 

@@ -5,22 +5,20 @@ They never collect a series: every statistic is a Spark window function over
 ``partitionBy(keys)``, so one shuffle by asset feeds all of them and further
 windows on the same keys reuse that partitioning.
 
-Exponentially weighted sums
----------------------------
-Spark has no exponential window.  ``S_t = sum_{i<=t} d^(t-i) v_i`` is built
-from built-in windows by cutting each series into blocks of ``B`` positions:
-
-1. inside block ``b`` (offset ``j``), a running sum ``L`` of ``v_i * d^-j``;
-2. each block's total at its end, ``E_b = d^(B-1) * (sum of the block)``;
-3. the carry into block ``b``, ``G = sum_{p<b} E_p * D^(b-1-p)`` with
-   ``D = d^B``, collected over the previous ``K`` blocks only - older blocks
-   weigh less than ``1e-18`` and cannot change a double;
-4. ``S_t = d^j * (L + d * G)``.
-
-Scaling by ``d^-j`` inside a block keeps every term finite (``B`` is chosen
-so ``d^-B`` stays below ``1e150``) and the bounded carry window keeps the cost
-linear in the series length, so series of any length neither overflow nor
-go quadratic.
+Windows by doubling
+-------------------
+A statistic of the last ``2h`` rows is made from that of the last ``h`` rows, here
+and ``h`` rows earlier.  A few ``lag`` steps of the same sort order thus give the
+statistics of 2, 4, 8, ... rows:
+
+* a trailing window of any length is put together from these, so all lengths share
+  the steps, and nothing is ever subtracted: a value outside a window leaves no trace;
+* for exponential weights, the earlier half is aged by ``decay ** h``, and the steps
+  end where that is zero in double precision: no history is cut off, and no weight
+  can overflow.
+
+Variances are merged from the halves' variances and the difference of their means,
+so equal values give exactly 0, however long ago they were.
 """
 
 from __future__ import annotations
@@ -36,16 +34,6 @@ from trendfold.functions.numeric import safe_div
 UNBOUNDED = Window.unboundedPreceding
 CURRENT = Window.currentRow
 
-# Relative weight below which earlier blocks are dropped from the carry.
-CARRY_FLOOR = 1e-18
-# Largest magnitude allowed for the in-block scale factor d^-j.
-SCALE_CEILING = 1e150
-MAX_BLOCK = 256
-
-
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
 
 def running(keys: list[str], order: str | list[str]) -> Window:
     """Frame from the first row of the series to the current row."""
@@ -81,93 +69,40 @@ def forward_fill(df: DataFrame, value: str, *, keys: list[str], order: str, out:
     return df.withColumn(out or value, F.last(value, ignorenulls=True).over(running(keys, order)))
 
 
-# --------------------------------------------------------------------------- exponential sums
+# --------------------------------------------------------------------------- exponential weights
 
 
 @dataclass(frozen=True)
 class ExpSum:
-    """One exponentially weighted sum: ``out = sum d^(pos_t - pos_i) * term_i`` (NULL terms weigh 0)."""
+    """One exponentially weighted sum: ``out = sum decay^(t - i) * term_i`` over all rows up to t; NULL terms weigh 0."""
 
     out: str
     decay: float
     term: Column
 
 
-def _block_size(decays: list[float]) -> int:
-    d_min = min(decays)
-    size = int(math.log(SCALE_CEILING) / -math.log(d_min))
-    return max(1, min(MAX_BLOCK, size))
-
+def _steps(decay: float) -> list[int]:
+    """Row distances 1, 2, 4, ... over which a weight is more than zero."""
+    if not 0.0 < decay < 1.0:
+        raise ValueError(f"a decay must lie in (0, 1): {decay}")
+    steps = [1]
+    while decay ** (2 * steps[-1]) > 0.0:
+        steps.append(2 * steps[-1])
+    return steps
 
-def _carry_blocks(decays: list[float], block: int) -> int:
-    worst = max(decays) ** block
-    if worst <= 0.0:
-        return 1
-    return max(1, int(math.ceil(math.log(CARRY_FLOOR) / math.log(worst))) + 1)
-
-
-def _carry_step(field: str, big_d: float, block: Column):
-    def step(acc: Column, e: Column) -> Column:
-        return acc + e[field] * F.pow(F.lit(big_d), (block - e["b"] - 1).cast("double"))
-
-    return step
 
+def exp_weighted_sums(df: DataFrame, sums: list[ExpSum], *, keys: list[str], order: str) -> DataFrame:
+    """Add one column per :class:`ExpSum`; they share their windows."""
+    w = ordered(keys, order)
+    df = df.withColumns({s.out: F.coalesce(s.term.cast("double"), F.lit(0.0)) for s in sums})
+    for step in max((_steps(s.decay) for s in sums), key=len, default=[]):
+        alive = [s for s in sums if s.decay**step > 0.0]
+        df = df.withColumns({s.out: F.col(s.out) + F.lit(s.decay**step) * F.lag(s.out, step, 0.0).over(w) for s in alive})
+    return df
 
-def exp_weighted_sums(
-    df: DataFrame,
-    sums: list[ExpSum],
-    *,
-    keys: list[str],
-    order: str,
-    position: str | Column | None = None,
-) -> DataFrame:
-    """Add one column per :class:`ExpSum`, computed from built-in windows (see module doc).
 
-    ``position`` is the clock position of each row (0, 1, 2, ... per series).
-    By default it is the row number in ``order``.  Rows may share a position
-    (for example calendar rows between two observations on the observation
-    clock) as long as their terms are NULL.
-    """
-    if not sums:
-        return df
-    decays = [s.decay for s in sums]
-    if any(not (0.0 < d < 1.0) for d in decays):
-        raise ValueError(f"decays must lie in (0, 1): {decays}")
-    block = _block_size(decays)
-    carry = _carry_blocks(decays, block)
-
-    tmp = f"__ew{abs(hash(tuple(s.out for s in sums))) % 10**8}"
-    pos, blk, off = f"{tmp}_pos", f"{tmp}_b", f"{tmp}_j"
-    pos_col = (F.row_number().over(ordered(keys, order)) - 1) if position is None else _col(position)
-    out = (
-        df.withColumn(pos, pos_col.cast("long"))
-        .withColumn(blk, F.floor(F.col(pos) / F.lit(block)))
-        .withColumn(off, F.col(pos) - F.col(blk) * F.lit(block))
-    )
-    in_block = Window.partitionBy(*keys, blk).orderBy(order)
-    whole_block = Window.partitionBy(*keys, blk)
-    prior_blocks = Window.partitionBy(*keys).orderBy(blk).rangeBetween(-carry, -1)
-
-    scaled = {k: F.coalesce(sm.term, F.lit(0.0)) * F.pow(F.lit(1.0 / sm.decay), F.col(off)) for k, sm in enumerate(sums)}
-    out = out.withColumns(
-        {f"{tmp}_L{k}": F.sum(scaled[k]).over(in_block.rowsBetween(UNBOUNDED, CURRENT)) for k in scaled}
-    )
-    out = out.withColumns(
-        {f"{tmp}_E{k}": F.sum(scaled[k]).over(whole_block) * F.lit(sm.decay ** (block - 1)) for k, sm in enumerate(sums)}
-    )
-    ends = F.struct(F.col(blk).alias("b"), *[F.col(f"{tmp}_E{k}").alias(f"e{k}") for k in range(len(sums))])
-    out = out.withColumn(f"{tmp}_C", F.collect_set(ends).over(prior_blocks))
-    values = {}
-    for k, sm in enumerate(sums):
-        big_d = sm.decay**block
-        carry_k = F.aggregate(F.col(f"{tmp}_C"), F.lit(0.0), _carry_step(f"e{k}", big_d, F.col(blk)))
-        values[sm.out] = F.pow(F.lit(sm.decay), F.col(off)) * (F.col(f"{tmp}_L{k}") + F.lit(sm.decay) * carry_k)
-    out = out.withColumns(values)
-    drop = [pos, blk, off, f"{tmp}_C"] + [f"{tmp}_{x}{k}" for k in range(len(sums)) for x in ("L", "E")]
-    return out.drop(*drop)
-
-
-def _alpha(alpha: float | None = None, *, span: float | None = None, com: float | None = None, halflife_span: float | None = None) -> float:
+def resolve_alpha(alpha: float | None = None, *, span: float | None = None, com: float | None = None, halflife_span: float | None = None) -> float:
+    """Smoothing factor from exactly one of ``alpha``, ``span`` (2/(s+1)), ``com`` (1/(1+c)) or ``halflife_span`` (1/S)."""
     given = [v is not None for v in (alpha, span, com, halflife_span)]
     if sum(given) != 1:
         raise ValueError("give exactly one of alpha, span, com, halflife_span")
@@ -181,227 +116,108 @@ def _alpha(alpha: float | None = None, *, span: float | None = None, com: float
     return 1.0 / float(halflife_span)
 
 
-def resolve_alpha(alpha: float | None = None, *, span: float | None = None, com: float | None = None, halflife_span: float | None = None) -> float:
-    """Smoothing factor from exactly one of ``alpha``, ``span`` (2/(s+1)), ``com`` (1/(1+c)) or ``halflife_span`` (1/S)."""
-    return _alpha(alpha, span=span, com=com, halflife_span=halflife_span)
-
-
-def ewm_mean(
-    df: DataFrame,
-    value: str,
-    *,
-    keys: list[str],
-    order: str,
-    alpha: float,
-    out: str = "ewm_mean",
-    position: str | Column | None = None,
-) -> DataFrame:
+def ewm_mean(df: DataFrame, value: str, *, keys: list[str], order: str, alpha: float, out: str = "ewm_mean") -> DataFrame:
     """Adjusted exponentially weighted mean over all history.
 
     NULL rows get no weight but still age the weights; on such a row the
     previous mean repeats.  NULL until the first non-null value.
     """
-    d = 1.0 - alpha
-    x = F.col(value)
-    tag = f"__em_{out}"
-    df = exp_weighted_sums(
-        df,
-        [ExpSum(f"{tag}_s", d, x), ExpSum(f"{tag}_w", d, F.when(x.isNotNull(), F.lit(1.0)))],
-        keys=keys,
-        order=order,
-        position=position,
-    )
-    fresh = F.when(x.isNotNull(), safe_div(F.col(f"{tag}_s"), F.col(f"{tag}_w")))
-    repeated = F.last(fresh, ignorenulls=True).over(running(keys, order))
-    return df.withColumn(out, repeated).drop(f"{tag}_s", f"{tag}_w")
-
-
-def ewm_std(
-    df: DataFrame,
-    value: str,
-    *,
-    keys: list[str],
-    order: str,
-    alpha: float,
-    out: str = "ewm_std",
-    position: str | Column | None = None,
-) -> DataFrame:
+    x, total, weight = F.col(value), f"__{out}_total", f"__{out}_weight"
+    sums = [ExpSum(total, 1.0 - alpha, x), ExpSum(weight, 1.0 - alpha, F.when(x.isNotNull(), 1.0))]
+    df = exp_weighted_sums(df, sums, keys=keys, order=order)
+    fresh = F.when(x.isNotNull(), safe_div(F.col(total), F.col(weight)))
+    return df.withColumn(out, F.last(fresh, ignorenulls=True).over(running(keys, order))).drop(total, weight)
+
+
+def ewm_std(df: DataFrame, value: str, *, keys: list[str], order: str, alpha: float, out: str = "ewm_std") -> DataFrame:
     """Unbiased exponentially weighted standard deviation over all history.
 
-    ``sqrt(max(0, S2 W - S1^2) / (W^2 - W2))`` with ``W = sum u``,
-    ``W2 = sum u^2``, ``S1 = sum u x``, ``S2 = sum u x^2``; NULL until two
-    non-null values exist.  The values are taken relative to the series' first one,
-    so equal values give exactly 0.  A null row repeats the previous result.
+    With weights ``u``, the variance is the weighted sum of squares about the mean,
+    times ``sum u``, over ``(sum u)^2 - sum u^2``.  The latter is twice the sum of
+    ``u_i u_j`` over all pairs, which stays exact where one weight dwarfs the others,
+    as after a long gap.  NULL until two non-null values exist; a NULL row repeats the
+    previous result.
     """
-    d = 1.0 - alpha
-    tag = f"__es_{out}"
-    first = F.first(value, ignorenulls=True).over(running(keys, order))
-    df = df.withColumn(f"{tag}_x", F.col(value) - first)
-    x = F.col(f"{tag}_x")
-    one = F.when(x.isNotNull(), F.lit(1.0))
-    df = exp_weighted_sums(
-        df,
-        [
-            ExpSum(f"{tag}_w", d, one),
-            ExpSum(f"{tag}_w2", d * d, one),
-            ExpSum(f"{tag}_s1", d, x),
-            ExpSum(f"{tag}_s2", d, x * x),
-        ],
-        keys=keys,
-        order=order,
-        position=position,
-    )
-    w, w2, s1, s2 = (F.col(f"{tag}_{n}") for n in ("w", "w2", "s1", "s2"))
-    seen = F.count(x).over(running(keys, order))
-    var = safe_div(F.greatest(s2 * w - s1 * s1, F.lit(0.0)), w * w - w2)
-    fresh = F.last(F.when(x.isNotNull() & (F.col(f"{tag}_seen") >= 2), F.sqrt(var)), ignorenulls=True).over(running(keys, order))
-    return df.withColumn(f"{tag}_seen", seen).withColumn(out, fresh).drop(*[f"{tag}_{n}" for n in ("w", "w2", "s1", "s2", "x", "seen")])
+    decay, x, w = 1.0 - alpha, F.col(value), ordered(keys, order)
+    names = weight, mean, squares, pairs = [f"__{out}_{n}" for n in ("weight", "mean", "squares", "pairs")]
+    zero = F.lit(0.0)
+    df = df.withColumns({weight: F.when(x.isNotNull(), 1.0).otherwise(0.0), mean: F.coalesce(x, zero), squares: zero, pairs: zero})
+    for step in _steps(decay):
+        aged = decay**step
+        older = {n: F.lag(n, step, 0.0).over(w) for n in names}
+        df = df.withColumns({f"{n}_old": c for n, c in older.items()})
+        before, gap = F.lit(aged) * F.col(f"{weight}_old"), F.col(f"{mean}_old") - F.col(mean)
+        share = F.coalesce(safe_div(before, F.col(weight) + before), zero)
+        df = df.withColumns(
+            {
+                weight: F.col(weight) + before,
+                mean: F.col(mean) + gap * share,
+                squares: F.col(squares) + F.lit(aged) * F.col(f"{squares}_old") + F.col(weight) * share * gap * gap,
+                pairs: F.col(pairs) + F.lit(aged) * F.lit(aged) * F.col(f"{pairs}_old") + F.col(weight) * before,
+            }
+        )
+    variance = safe_div(F.col(squares) * F.col(weight), 2 * F.col(pairs))
+    fresh = F.when(x.isNotNull(), F.sqrt(variance))
+    df = df.withColumn(out, F.last(fresh, ignorenulls=True).over(running(keys, order)))
+    return df.drop(*names, *(f"{n}_old" for n in names))
 
 
 # --------------------------------------------------------------------------- rolling windows
 
 
-def rolling_std(
-    df: DataFrame,
-    value: str | list[str],
-    n: int,
-    *,
-    keys: list[str],
-    order: str,
-    out: str | list[str] | None = None,
-    position: str | Column | None = None,
-) -> DataFrame:
-    """Sample standard deviation over the last ``n`` clock positions; NULL unless all ``n`` are non-null.
-
-    ``value`` may name several columns (with matching ``out`` names); they
-    share every window.  ``position`` is the clock position of each row
-    (default: row number in ``order``); rows sharing a position must carry NULL
-    values, which lets observation-clock windows run on a calendar-clock frame.
-
-    Cost is constant per row, independent of ``n``.  Positions are cut into
-    blocks of ``B >= n``; inside a block, running and trailing (suffix) counts,
-    sums and sums of squares are taken about the block's first value, which
-    keeps them small.  A window spans at most two blocks: the current block's
-    running sums minus those at position ``t - n``, or plus the previous
-    block's suffix after ``t - n`` re-centred on the current reference.  A
-    window whose values are all equal is detected exactly (a run of equal
-    values at least ``n`` long) and gives exactly 0.
-    """
-    values = [value] if isinstance(value, str) else list(value)
-    if out is None:
-        outs = [f"std_{n}"] if len(values) == 1 else [f"{v}_std_{n}" for v in values]
-    else:
-        outs = [out] if isinstance(out, str) else list(out)
-    block = max(MAX_BLOCK, n)
-    tmp = f"__rs{abs(hash((tuple(outs), n))) % 10**8}"
-    pos_name = position if isinstance(position, str) else None
-    pos_col = (F.row_number().over(ordered(keys, order)) - 1) if position is None else _col(position)
-    # Reuse one position and block column across calls on the same frame, so windows
-    # partitioned by (keys, block) share their sort.
-    pos = pos_name or f"__pos_{order}"
-    blk = f"__blk{block}_{pos}"
-    if n == 2:
-        # Two values: the sample std is |x_t - x_(t-1)| / sqrt(2), exact (0 for equal values).
-        frame = df if pos in df.columns else df.withColumn(pos, pos_col.cast("long"))
-        prev_pos = Window.partitionBy(*keys).orderBy(pos).rangeBetween(-1, -1)
-        frame = frame.withColumns({f"{tmp}_{k}_prev": F.max(F.col(v)).over(prev_pos) for k, v in enumerate(values)})
-        frame = frame.withColumns(
-            {
-                outs[k]: F.abs(F.col(v) - F.col(f"{tmp}_{k}_prev")) / F.lit(math.sqrt(2.0))
-                for k, v in enumerate(values)
-            }
-        )
-        return frame.drop(*[f"{tmp}_{k}_prev" for k in range(len(values))])
-    frame = df if pos in df.columns else df.withColumn(pos, pos_col.cast("long"))
-    if blk not in frame.columns:
-        frame = frame.withColumn(blk, F.floor(F.col(pos) / F.lit(block)))
-
-    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(UNBOUNDED, -1)
-    whole = Window.partitionBy(*keys, blk)
-    run = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(UNBOUNDED, CURRENT)
-    after = Window.partitionBy(*keys, blk).orderBy(F.col(order).desc()).rowsBetween(UNBOUNDED, -1)
-    back = Window.partitionBy(*keys).orderBy(pos).rangeBetween(-n, -n)
-
-    def c(k: int, f: str) -> Column:
-        return F.col(f"{tmp}_{k}_{f}")
-
-    # Previous non-null value (runs of equal values are not broken by NULL rows) and block reference.
-    stage = {}
-    for k, v in enumerate(values):
-        stage[f"{tmp}_{k}_prev"] = F.last(F.col(v), ignorenulls=True).over(before)
-        stage[f"{tmp}_{k}_c"] = F.coalesce(F.first(F.col(v), ignorenulls=True).over(whole), F.lit(0.0))
-    frame = frame.withColumns(stage)
-    stage = {}
-    for k, v in enumerate(values):
-        x = F.col(v)
-        changed = x.isNotNull() & (c(k, "prev").isNull() | (x != c(k, "prev")))
-        stage[f"{tmp}_{k}_chg"] = F.when(changed, F.col(pos))
-    frame = frame.withColumns(stage)
-    stage = {}
-    for k, v in enumerate(values):
-        x = F.col(v)
-        dev = x - c(k, "c")
-        stage[f"{tmp}_{k}_run"] = F.last(c(k, "chg"), ignorenulls=True).over(running(keys, order))
-        stage[f"{tmp}_{k}_p0"] = F.count(x).over(run)
-        stage[f"{tmp}_{k}_p1"] = F.coalesce(F.sum(dev).over(run), F.lit(0.0))
-        stage[f"{tmp}_{k}_p2"] = F.coalesce(F.sum(dev * dev).over(run), F.lit(0.0))
-        stage[f"{tmp}_{k}_a0"] = F.coalesce(F.count(x).over(after), F.lit(0))
-        stage[f"{tmp}_{k}_a1"] = F.coalesce(F.sum(dev).over(after), F.lit(0.0))
-        stage[f"{tmp}_{k}_a2"] = F.coalesce(F.sum(dev * dev).over(after), F.lit(0.0))
-    frame = frame.withColumns(stage)
-    fields = ["c", "p0", "p1", "p2", "a0", "a1", "a2"]
-    stage = {f"{tmp}_sb": F.max(F.col(blk)).over(back)}
-    for k in range(len(values)):
-        for f in fields:
-            stage[f"{tmp}_{k}_s{f}"] = F.max(c(k, f)).over(back)
-    frame = frame.withColumns(stage)
-
-    none_back = F.col(f"{tmp}_sb").isNull()
-    same = F.col(f"{tmp}_sb") == F.col(blk)
-    results = {}
-    for k, v in enumerate(values):
-        delta = c(k, "sc") - c(k, "c")
-        s0 = F.when(none_back, c(k, "p0")).when(same, c(k, "p0") - c(k, "sp0")).otherwise(c(k, "p0") + c(k, "sa0"))
-        s1 = (
-            F.when(none_back, c(k, "p1"))
-            .when(same, c(k, "p1") - c(k, "sp1"))
-            .otherwise(c(k, "p1") + c(k, "sa1") + c(k, "sa0") * delta)
-        )
-        s2 = (
-            F.when(none_back, c(k, "p2"))
-            .when(same, c(k, "p2") - c(k, "sp2"))
-            .otherwise(c(k, "p2") + c(k, "sa2") + F.lit(2.0) * delta * c(k, "sa1") + c(k, "sa0") * delta * delta)
-        )
-        ss = F.greatest(s2 - s1 * s1 / s0, F.lit(0.0))
-        flat = F.col(pos) - c(k, "run") + 1 >= n
-        results[outs[k]] = F.when(
-            F.col(v).isNotNull() & (s0 == n) & F.lit(n >= 2),
-            F.when(flat, F.lit(0.0)).otherwise(F.sqrt(ss / (s0 - 1))),
-        )
-    frame = frame.withColumns(results)
-    drop = [f"{tmp}_sb"]
-    for k in range(len(values)):
-        drop += [f"{tmp}_{k}_{f}" for f in ("prev", "chg", "run", *fields)] + [f"{tmp}_{k}_s{f}" for f in fields]
-    return frame.drop(*drop)
-
-
-def rolling_sum(
-    df: DataFrame,
-    value: str,
-    ns: list[int],
-    *,
-    keys: list[str],
-    order: str,
-    prefix: str = "sum_",
-) -> DataFrame:
-    """Plain trailing sums over the last ``n`` rows for each ``n``; NULL unless all ``n`` rows are non-null.
-
-    Every window is summed on its own, so an extreme value leaves no trace in the
-    sums of later windows.
+@dataclass(frozen=True)
+class Trailing:
+    """Statistics of ``value`` over the last ``n`` rows: its sum as ``total``, its sample deviation as ``std``."""
+
+    value: str
+    n: int
+    total: str | None = None
+    std: str | None = None
+
+
+def trailing(df: DataFrame, windows: list[Trailing], *, keys: list[str], order: str) -> DataFrame:
+    """Add the columns of all ``windows``, NULL unless all ``n`` rows are non-null; they share their lag steps.
+
+    Each window grows by the runs of 1, 2, 4, ... rows that its length is made of, the
+    newest first, while the runs double.
     """
     w = ordered(keys, order)
-    sums = {}
-    for n in ns:
-        last_n = w.rowsBetween(1 - n, CURRENT)
-        sums[f"{prefix}{n}"] = F.when(F.count(value).over(last_n) == n, F.sum(value).over(last_n))
-    return df.withColumns(sums)
+    longest = {v: max(t.n for t in windows if t.value == v) for v in dict.fromkeys(t.value for t in windows)}
+    run = {v: (f"__{v}_run", f"__{v}_run_sq") for v in longest}
+    own = {t: tuple(f"__{t.value}_{t.n}_{what}" for what in ("mean", "sq", "total")) for t in windows}
+    made = {run[v][0]: F.col(v).cast("double") for v in longest} | {run[v][1]: F.when(F.col(v).isNotNull(), 0.0) for v in longest}
+    df, half = df.withColumns(made), 1
+    while half <= max(longest.values()):
+        step = {}
+        for t in windows:
+            if not t.n & half:
+                continue
+            (total, squares), (mean, own_squares, own_total), newer = run[t.value], own[t], t.n & (half - 1)
+            if not newer:
+                step |= {mean: F.col(total) / float(half), own_squares: F.col(squares), own_total: F.col(total)}
+                continue
+            older = F.lag(total, newer).over(w)
+            gap = older / float(half) - F.col(mean)
+            step[own_total] = F.col(own_total) + older
+            if t.std:
+                step[mean] = F.col(mean) + gap * (half / (newer + half))
+                step[own_squares] = F.col(own_squares) + F.lag(squares, newer).over(w) + gap * gap * (newer * half / (newer + half))
+        for v in (v for v, n in longest.items() if 2 * half <= n):
+            total, squares = run[v]
+            older = F.lag(total, half).over(w)
+            step[squares] = F.col(squares) + F.lag(squares, half).over(w) + (F.col(total) - older) * (F.col(total) - older) / (2.0 * half)
+            step[total] = F.col(total) + older
+        df, half = df.withColumns(step), 2 * half
+    found = {t.total: F.col(own[t][2]) for t in windows if t.total}
+    found |= {t.std: F.sqrt(F.col(own[t][1]) / float(t.n - 1)) if t.n > 1 else F.lit(None).cast("double") for t in windows if t.std}
+    return df.withColumns(found).drop(*(c for names in (*run.values(), *own.values()) for c in names))
+
+
+def rolling_std(df: DataFrame, value: str, n: int, *, keys: list[str], order: str, out: str | None = None) -> DataFrame:
+    """Sample standard deviation over the last ``n`` rows; NULL unless all ``n`` are non-null."""
+    return trailing(df, [Trailing(value, n, std=out or f"std_{n}")], keys=keys, order=order)
+
+
+def rolling_sum(df: DataFrame, value: str, ns: list[int], *, keys: list[str], order: str, prefix: str = "sum_") -> DataFrame:
+    """Sums over the last ``n`` rows for each ``n``; NULL unless all ``n`` are non-null."""
+    return trailing(df, [Trailing(value, n, total=f"{prefix}{n}") for n in ns], keys=keys, order=order)
