@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendfold.sources.tables import Workspace
+
 
 def confusion_matrix(scored: DataFrame, *, keys: list[str]) -> DataFrame:
     """Four rows per key, ``(actual, predicted)`` in {-1, 1}^2, zero counts included."""
@@ -100,3 +102,33 @@ def roc_auc(scored: DataFrame, *, keys: list[str], score: str = "score") -> Data
         )
         .select(*keys, F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("wins") / (F.col("p") * F.col("q"))).alias("auc"))
     )
+
+
+def pooled_roc_curve(scored: DataFrame, *, score: str = "score") -> DataFrame:
+    """One ROC curve over all rows together, with its area ``auc`` in every row.
+
+    The distinct scores are dealt out by ranges, so each task ranks its own range, and
+    the ranges' totals say what lies above it.  No task sees all rows.
+    """
+    levels = scored.groupBy((F.col(score) + F.lit(0.0)).alias("threshold")).agg(
+        F.count_if(F.col("label") == 1).alias("up"), F.count_if(F.col("label") != 1).alias("down")
+    )
+    ranged = levels.repartitionByRange(F.desc("threshold")).withColumn("part", F.spark_partition_id())
+    ranged = Workspace(scored.sparkSession).materialize(ranged, "score_levels")
+    above = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("part").agg(F.sum("up").alias("part_up"), F.sum("down").alias("part_down"))
+    bases = totals.select("part", *(F.coalesce(F.sum(f"part_{c}").over(above), F.lit(0)).alias(f"base_{c}") for c in ("up", "down")))
+    inside = Window.partitionBy("part").orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.join(bases, "part").select(
+        "threshold", "up", "down", *((F.col(f"base_{c}") + F.sum(c).over(inside)).alias(f"{c}_reached") for c in ("up", "down"))
+    )
+    # A positive beats the negatives that are reached later and ties with those of its own score.
+    behind = F.col("up") * F.col("down_reached").cast("double") - F.col("up") * F.col("down") / 2.0
+    up, down, lost = ranked.agg(F.sum("up"), F.sum("down"), F.sum(behind)).first()
+    auc = 1.0 - lost / (up * down) if up and down else None
+    return ranked.select(
+        "threshold",
+        (F.col("down_reached") / F.lit(down) if down else F.lit(None).cast("double")).alias("fpr"),
+        (F.col("up_reached") / F.lit(up) if up else F.lit(None).cast("double")).alias("tpr"),
+        F.lit(auc).cast("double").alias("auc"),
+    )

@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Z_FEATURES = ["z_1", "z_21", "z_63", "z_126", "z_252"]
 
@@ -144,24 +145,27 @@ def grid_rows(grid: DataFrame) -> list[dict]:
     return [r.asDict() for r in grid.select("param_id", "penalty", "alpha", "l1_ratio").collect()]
 
 
-FIT_SCHEMA = "asset string, param_id bigint, intercept double, coef array<double>, n_train bigint"
+FIT_COLUMNS = "param_id bigint, intercept double, coef array<double>, n_train bigint"
 SCORE_SCHEMA = "asset string, param_id bigint, fold int, accuracy double, auc double, n_test bigint"
 
 
-def fit_per_asset(scaled: DataFrame, grid: list[dict], features: list[str] | None = None) -> DataFrame:
-    """``(asset, param_id, intercept, coef, n_train)`` fitted on each asset's ``train`` rows."""
-    feats = features or Z_FEATURES
+def fit_groups(scaled: DataFrame, grid: list[dict], keys: str, features: list[str] | None = None) -> DataFrame:
+    """The keys, ``param_id``, ``intercept``, ``coef`` and ``n_train`` fitted on the ``train`` rows of each group.
+
+    ``keys`` names the grouping columns with their types.
+    """
+    feats, schema = features or Z_FEATURES, f"{keys}, {FIT_COLUMNS}"
+    names = StructType.fromDDL(keys).names
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         train = pdf[pdf["role"] == "train"]
         if train.empty:
-            return pd.DataFrame(columns=["asset", "param_id", "intercept", "coef", "n_train"])
+            return pd.DataFrame(columns=StructType.fromDDL(schema).names)
         X, y = _matrix(train, feats), train["label"].astype(float).to_numpy()
         betas = fit_grid(X, y, grid)
-        asset = pdf["asset"].iloc[0]
         return pd.DataFrame(
             {
-                "asset": asset,
+                **{name: pdf[name].iloc[0] for name in names},
                 "param_id": list(betas),
                 "intercept": [float(b[-1]) for b in betas.values()],
                 "coef": [[float(v) for v in b[:-1]] for b in betas.values()],
@@ -170,8 +174,12 @@ def fit_per_asset(scaled: DataFrame, grid: list[dict], features: list[str] | Non
         )
 
     ship_by_value(__name__)
-    cols = ["asset", "role", "label", *feats]
-    return scaled.select(*cols).groupBy("asset").applyInPandas(fit, FIT_SCHEMA)
+    return scaled.select(*names, "role", "label", *feats).groupBy(*names).applyInPandas(fit, schema)
+
+
+def fit_per_asset(scaled: DataFrame, grid: list[dict], features: list[str] | None = None) -> DataFrame:
+    """``(asset, param_id, intercept, coef, n_train)`` fitted on each asset's ``train`` rows."""
+    return fit_groups(scaled, grid, "asset string", features)
 
 
 def validate_folds(scaled_folds: DataFrame, grid: list[dict], features: list[str] | None = None) -> DataFrame:
@@ -201,10 +209,10 @@ def validate_folds(scaled_folds: DataFrame, grid: list[dict], features: list[str
     return scaled_folds.select(*cols).groupBy("asset", "fold").applyInPandas(score, SCORE_SCHEMA)
 
 
-def linear_score(rows: DataFrame, coefs: DataFrame, features: Iterable[str] | None = None) -> DataFrame:
-    """``w.z + b`` for rows joined to their model's coefficients (one model per asset)."""
+def linear_score(rows: DataFrame, coefs: DataFrame, features: Iterable[str] | None = None, *, keys: list[str] | None = None) -> DataFrame:
+    """``w.z + b`` as ``margin`` for rows joined to the coefficients of each of their models by ``keys`` (default ``asset``)."""
     feats = list(features or Z_FEATURES)
-    joined = rows.join(coefs.select("asset", "intercept", "coef"), "asset")
+    joined = rows.join(coefs.drop("n_train"), keys or ["asset"])
     dot = F.col("intercept")
     for k, f in enumerate(feats):
         dot = dot + F.coalesce(F.col(f), F.lit(0.0)) * F.col("coef")[k]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendfold.functions.dates import business_month_end
@@ -100,9 +100,14 @@ def asset_summary(panel: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def report_order() -> list[Column]:
+    """By class, description and contract."""
+    return [F.col("asset_class").asc_nulls_last(), F.col("futures").asc_nulls_last(), F.col("asset")]
+
+
 def in_report_order(table: DataFrame) -> DataFrame:
     """Sort a summary by class, description and contract."""
-    return table.orderBy(F.col("asset_class").asc_nulls_last(), F.col("futures").asc_nulls_last(), "asset")
+    return table.orderBy(*report_order())
 
 
 # --------------------------------------------------------------------------- business months

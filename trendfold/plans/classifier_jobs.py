@@ -209,12 +209,16 @@ def random_search(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFram
 
 
 class Study:
-    """The logistic classifier study of one run, sharing its intermediate tables across outputs."""
+    """The logistic classifier study of one run, sharing its intermediate tables across outputs.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    It is made on ``panel`` (``asset``, ``date``, ``ret``), or else on the panel of the return feed.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, panel: DataFrame | None = None):
         self.spark, self.data_dir = spark, data_dir
         self.ws = Workspace(spark)
-        feats = feature_rows(spark, data_dir)
+        panel = inputs.returns(spark, data_dir) if panel is None else panel
+        feats = features.feature_table(signal_frame(clocks.calendar_clock(panel)))
         self.features = self.ws.materialize(feats, "features", keys=["asset", "date"])
         self.cands = logistic_candidates(inputs.search_grid(spark, data_dir))
         grid = logistic.grid_rows(self.cands)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendfold.operators import clocks, joins, signals, summary, windows
 from trendfold.plans import inputs
-from trendfold.sources import check_unique_key, quarantine, wide_files
+from trendfold.sources import check_unique_key, quarantine, report_files, wide_files
 from trendfold.sources.tables import Workspace
 
 DEFAULT_SELECTION = ["ZQ1"]
@@ -93,6 +93,15 @@ def asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.in_report_order(Workspace(spark).materialize(table, "asset_summary"))
 
 
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset summary as one comma-separated file for people; returns its numbered records."""
+    space = Workspace(spark)
+    table = space.materialize(summary.asset_summary(inputs.returns(spark, data_dir), inputs.instruments(spark, data_dir)), "asset_summary")
+    records = space.materialize(report_files.summary_records(table, summary.report_order()), "records")
+    report_files.write_text_file(records, space.path("report_csv"))
+    return records.orderBy("line_no")
+
+
 def load_wide_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide return files as a written panel, one row per contract and day; rejected lines are written beside it."""
     space = Workspace(spark)
