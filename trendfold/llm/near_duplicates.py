@@ -26,8 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 16, 4
 REGISTERS = BANDS * BAND_SIZE
-#: Texts of a bucket that are compared in one task with as many others.
-BLOCK_TEXTS = 256
+#: Texts of a bucket, and their bytes, that are compared in one task with as many others.
+BLOCK_TEXTS, BLOCK_BYTES = 256, 1 << 22
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,7 +159,10 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def block_links(keys: np.ndarray, groups: np.ndarray, blocks: np.ndarray, texts: pa.Array) -> list[tuple[int, int]]:
-    """Similar texts of different groups: across two blocks, or within the only one."""
+    """Similar texts that join groups still apart: across two blocks, or within the only one.
+
+    A link joins its two groups, so a pair of blocks has fewer links than texts.
+    """
     hashes, rows, _ = shingles(texts)
     order = np.lexsort((hashes, rows))
     hashes, rows = hashes[order], rows[order]
@@ -172,6 +175,7 @@ def block_links(keys: np.ndarray, groups: np.ndarray, blocks: np.ndarray, texts:
     sizes = np.bincount(rows, minlength=len(keys))
     ends = np.cumsum(sizes)
     inside = blocks.min() == blocks.max()
+    groups = groups.copy()
     found = np.ones(len(rows), dtype=bool) if inside else blocks[rows] == blocks.max()
     order = np.argsort(elements[found], kind="stable")
     indexed, owner = elements[found][order], rows[found][order]
@@ -183,7 +187,9 @@ def block_links(keys: np.ndarray, groups: np.ndarray, blocks: np.ndarray, texts:
         hits = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         shared = np.bincount(owner[hits], minlength=len(keys))
         close = (shared >= SIMILARITY * (sizes[i] + sizes - shared)) & (shared > 0) & (groups != groups[i])
-        links += [(min(keys[i], keys[j]), max(keys[i], keys[j])) for j in np.flatnonzero(close)]
+        joined, first = np.unique(groups[close], return_index=True)
+        links += [(min(keys[i], keys[j]), max(keys[i], keys[j])) for j in np.flatnonzero(close)[first]]
+        groups[np.isin(groups, joined)] = groups[i]
     return links
 
 
@@ -194,7 +200,10 @@ def _links_across(members: DataFrame, texts: DataFrame) -> DataFrame:
     blocks, and each pair of blocks is compared in a task of its own, so no pair of
     texts becomes a row and no task holds more than two blocks.
     """
-    cut = members.withColumn("blocks", F.ceil(F.count("*").over(Window.partitionBy("bucket")) / BLOCK_TEXTS))
+    sized = members.join(texts.select("text_key", F.octet_length("text").alias("bytes")), "text_key")
+    bucket = Window.partitionBy("bucket")
+    blocks = F.greatest(F.count("*").over(bucket) / BLOCK_TEXTS, F.sum("bytes").over(bucket) / BLOCK_BYTES)
+    cut = sized.withColumn("blocks", F.ceil(blocks))
     cut = cut.withColumn("block", F.pmod("text_key", "blocks")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     cut = cut.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "text_key", "group")
 
@@ -249,7 +258,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     the start, so their number does not matter.  First every text of a bucket is
     compared with the bucket's first one.  Only where that leaves a bucket with
     several groups are their texts compared with each other, since links within a
-    group change nothing.  ``n_links`` counts the verified links of the row's text.
+    group change nothing, and a link is kept only where it joins groups.  ``n_links``
+    counts these links of the row's text; their number grows with the texts, not the pairs.
     Texts without words are equal; null ids get groups like others; an empty table
     gives an empty one.
     """
@@ -272,11 +282,13 @@ def first_of_each(docs: DataFrame) -> DataFrame:
     shared = space.materialize(shared.select(F.col("doc_id").alias("shared_id")), "shared_ids")
     later = keyed.join(named, "text_key").where(~F.col("doc_id").eqNullSafe(F.col("head"))).select(F.col("doc_id").alias("later_id"))
     later = space.materialize(later.union(shared), "later_copies")
-    single = docs.where(F.col("doc_id").isNotNull()).join(bounded(later), F.col("doc_id") == F.col("later_id"), "left_anti")
+    known, later = docs.where(F.col("doc_id").isNotNull()), bounded(later)
+    single = known.join(later, known["doc_id"] == later["later_id"], "left_anti")
     if shared.isEmpty():
         return single
     # Rows whose id does not tell them apart are judged by their texts.
-    unclear = docs.where(F.col("doc_id").isNull()).union(docs.join(bounded(shared), F.col("doc_id") == F.col("shared_id"), "left_semi"))
+    shared = bounded(shared)
+    unclear = docs.where(F.col("doc_id").isNull()).union(docs.join(shared, docs["doc_id"] == shared["shared_id"], "left_semi"))
     unclear = _with_text_keys(unclear.select(F.struct("*").alias("row"), "text")).select("row", "text_key").join(named, "text_key")
     kept = unclear.where(F.col("row.doc_id").eqNullSafe(F.col("head"))).dropDuplicates(["group"])
     return single.union(kept.select("row.*"))
