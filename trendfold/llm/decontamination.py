@@ -49,7 +49,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     Rows that share an id are judged together, repeated items count once, and
     without items every document is clean.
     """
-    space = Workspace(docs.sparkSession)
+    space, docs = Workspace(docs.sparkSession), docs.select("doc_id", "text")
     items = items.select("item_id", leak_words(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = space.materialize(items.withColumn("span", F.least(F.size("words"), F.lit(WINDOW_WORDS))), "items")
     # At most WINDOW_WORDS - 1 different lengths of items shorter than a window.
@@ -117,6 +117,6 @@ def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that share no window with any item."""
+    """The documents that share no window with any item; those without text stay."""
     leaking = find_leaks(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("leaking_id"))
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["leaking_id"]), "left_anti")

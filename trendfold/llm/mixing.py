@@ -169,9 +169,13 @@ def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes its words, rounded to whole copies."""
+    """The documents of the mix, each as often as the mix takes its words, rounded to whole copies.
+
+    Documents without words are in no mix.
+    """
     counts = taken_words(docs).select(
         F.col("doc_id").alias("taken_id"), F.expr("cast(round(taken / size) as int)").alias("copies")
     ).where("copies > 0")
-    repeated = docs.join(counts, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[docs[c] for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("row"))
+    repeated = rows.join(counts, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

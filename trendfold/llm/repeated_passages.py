@@ -148,13 +148,14 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     and null texts lose nothing.  Ids are unique; identical repeated rows give
     identical results.
     """
+    docs = docs.select("doc_id", "text")
     profiles = Workspace(docs.sparkSession).materialize(_profiles(docs), "profiles")
     found = repeated_windows(docs, profiles)
     cut = _cut(docs.join(found, "doc_id")).dropDuplicates(["cut_id"]).select("cut_id", "n_removed", F.sha2("kept_text", 256).alias("kept"))
-    first = profiles.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
+    first = profiles.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copy = (F.col("first_id") < F.col("doc_id")) & (F.col("n_words") >= WINDOW_WORDS)
     whole = F.lower(F.hex("digest"))
-    return profiles.join(first, "text_key").join(cut, F.col("doc_id") == F.col("cut_id"), "left").select(
+    return profiles.join(first, "digest").join(cut, F.col("doc_id") == F.col("cut_id"), "left").select(
         "doc_id", "n_words",
         F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept", whole)).alias("kept_sha256"),
