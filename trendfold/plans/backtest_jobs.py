@@ -95,6 +95,7 @@ def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "strategy_frame",
         keys=["asset", "date"],
     )
+    ws.materialize(_obs_rows(frame).select(*SIGNAL_COLUMNS), "signals", keys=["asset", "date"])
     strat = portfolio.strategy_returns(frame)
     port = ws.materialize(portfolio.portfolio_returns(strat), "portfolio", keys=["date"])
     report = metrics.performance_report(port, "port_ret")
