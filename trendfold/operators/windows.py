@@ -81,23 +81,27 @@ class ExpSum:
     term: Column
 
 
-def _steps(decay: float) -> list[int]:
-    """Row distances 1, 2, 4, ... over which a weight is more than zero."""
+def _steps(decay: float, growth: int = 2) -> list[int]:
+    """Row distances 1, ``growth``, ``growth ** 2``, ... over which a weight is more than zero."""
     if not 0.0 < decay < 1.0:
         raise ValueError(f"a decay must lie in (0, 1): {decay}")
     steps = [1]
-    while decay ** (2 * steps[-1]) > 0.0:
-        steps.append(2 * steps[-1])
+    while decay ** (growth * steps[-1]) > 0.0:
+        steps.append(growth * steps[-1])
     return steps
 
 
 def exp_weighted_sums(df: DataFrame, sums: list[ExpSum], *, keys: list[str], order: str) -> DataFrame:
-    """Add one column per :class:`ExpSum`; they share their windows."""
+    """Add one column per :class:`ExpSum`; they share their windows, which grow fourfold with each step."""
     w = ordered(keys, order)
     df = df.withColumns({s.out: F.coalesce(s.term.cast("double"), F.lit(0.0)) for s in sums})
-    for step in max((_steps(s.decay) for s in sums), key=len, default=[]):
-        alive = [s for s in sums if s.decay**step > 0.0]
-        df = df.withColumns({s.out: F.col(s.out) + F.lit(s.decay**step) * F.lag(s.out, step, 0.0).over(w) for s in alive})
+    for step in max((_steps(s.decay, 4) for s in sums), key=len, default=[]):
+        grown = {}
+        for s in sums:
+            older = [F.lit(s.decay**n) * F.lag(s.out, n, 0.0).over(w) for n in (step, 2 * step, 3 * step) if s.decay**n > 0.0]
+            if older:
+                grown[s.out] = sum(older, F.col(s.out))
+        df = df.withColumns(grown)
     return df
 
 
