@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendfold.operators.logistic import ship_by_value
+
 #: Triangular matrices that are left after the first merge.
 MERGED = 16
 
@@ -47,6 +49,7 @@ def fit_linear(examples: DataFrame, n_inputs: int) -> tuple[float, np.ndarray]:
     def merge(table: pa.Table) -> pa.Table:
         return pa.table({"row": _triangle(_rows(table.column("row"), width))})
 
+    ship_by_value(__name__)
     factors = examples.select("x", "y").mapInArrow(reduce, "row array<double>")
     merged = factors.groupBy((F.spark_partition_id() % MERGED).alias("part")).applyInArrow(merge, "row array<double>").toArrow()
     rows = _rows(merged.column("row"), width) if merged.num_rows else np.zeros((1, width))
