@@ -70,7 +70,7 @@ def test_portfolio_follows_late_days_and_survives_a_crash(spark, monkeypatch):
     before = stream.panel().count()
     add(1)
     with monkeypatch.context() as patch:
-        patch.setattr(stream, "_publish", lambda versions: 1 / 0)
+        patch.setattr(stream.tables, "publish", lambda versions: 1 / 0)
         with pytest.raises(Exception, match="division by zero"):
             stream.run(files)
     assert stream.panel().count() == before

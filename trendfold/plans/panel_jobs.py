@@ -12,16 +12,43 @@ from pyspark.sql import functions as F
 from trendfold.operators import clocks, joins, signals, summary, windows
 from trendfold.plans import inputs
 from trendfold.sources import check_unique_key, quarantine, report_files, wide_files
+from trendfold.sources.panel_store import PanelStore
 from trendfold.sources.tables import Workspace
+from trendfold.sources.versioned_tables import with_parts
 
 DEFAULT_SELECTION = ["ZQ1"]
 
 
-def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated and merged returns panel, one row per contract and trading day, as a written table."""
+def load_returns(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Validated and merged returns panel, one row per contract and trading day, as a written table.
+
+    With ``store``, a folder that keeps the panel between runs, the feed in ``data_dir``
+    may hold new deliveries alone; only the years that they touch are written again.
+    """
+    if store is not None:
+        kept = PanelStore(spark, store)
+        kept.upsert(inputs.feed(spark, data_dir))
+        return kept.panel()
     return Workspace(spark).materialize(inputs.panel(spark, data_dir), "panel", keys=["asset", "date"])
 
 
+def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the last month of deliveries rewrites in a panel that holds all earlier ones.
+
+    One row per contract bucket and year of the panel: its contract-days and whether
+    they were written again.  Records without a delivery time count as early.
+    """
+    feed = inputs.feed(spark, data_dir)
+    month = F.date_trunc("month", F.col("loaded_at").cast("timestamp_ntz")).cast("timestamp_ntz")
+    last = feed.agg(F.max(month).alias("last")).first()["last"]
+    late = F.coalesce(month == F.lit(last).cast("timestamp_ntz"), F.lit(False))
+    kept = PanelStore(spark, Workspace(spark).path("kept_panel"))
+    kept.upsert(feed.where(~late))
+    rewritten = [f"{bucket}/{year}" for bucket, year in kept.upsert(feed.where(late))]
+    parts = with_parts(kept.panel()).groupBy("bucket", "year").agg(F.count("*").alias("n_rows"))
+    return parts.withColumn("rewritten", F.concat_ws("/", "bucket", "year").isin(*rewritten))
+
+
 def quarantine_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed records rejected by date validation, with the reason, as a written table."""
     return Workspace(spark).materialize(quarantine(inputs.feed(spark, data_dir)), "quarantine")

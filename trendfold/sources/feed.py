@@ -73,7 +73,7 @@ def _micros_since_epoch(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def _winner_key() -> Column:
+def winner_key() -> Column:
     """Struct whose minimum is the winning record of an ``(asset, date)``.
 
     Order: latest ``loaded_at``, then largest ``batch_id``, then smallest
@@ -102,7 +102,7 @@ def merge_records(records: DataFrame) -> DataFrame:
     """
     return (
         records.groupBy("asset", "date")
-        .agg(F.min(_winner_key()).alias("w"))
+        .agg(F.min(winner_key()).alias("w"))
         .select("asset", "date", "w.ret", "w.source", "w.loaded_at")
     )
 

@@ -6,17 +6,12 @@ each micro-batch is merged with ``foreachBatch``:
 * Rejected records are written to the quarantine table under a partition named
   by the micro-batch id, so a replayed batch overwrites its own rows instead
   of adding them twice.
-* Valid records are merged into the panel state.  The state keeps every
-  tie-breaking field of the winning record (``loaded_at``, ``batch_id``,
-  ``source``, ``ret``), so merging a batch is ``min`` of the old winner and the
-  new records - the same reduction as the batch load.  It is idempotent, so a
-  replay after a failure changes nothing, and late records of any age are
-  applied.
-* Tables are stored in hash buckets of the asset code.  A batch writes new versions
-  of the buckets that it changes, each in a folder of its own, and then a manifest
-  that names every bucket's current version.  A crash before that leaves the old
-  tables in force, and the replayed batch starts from them.  Replaced versions are
-  left for the owner of the folder to delete.
+* Valid records are merged into a kept panel, see :mod:`trendfold.sources.panel_store`.
+  A replay after a failure changes nothing, and late records of any age are applied.
+* Tables are stored by contract bucket and year.  A batch rewrites the panel only in the
+  years of its records, and signals and strategy returns from the first of these years on,
+  since they look back and never ahead.  A crash before the end of a batch leaves the old
+  tables in force, and the replayed batch starts from them.
 * A trading day that is new to the panel changes the calendar of every contract whose
   history covers it, so their strategy returns are computed again too.
 
@@ -27,29 +22,34 @@ after the last committed batch.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendfold.operators import clocks, portfolio, signals
-from trendfold.sources.feed import FEED_SCHEMA, _winner_key, quarantine, valid_records
+from trendfold.sources.feed import FEED_SCHEMA, PANEL_COLUMNS, quarantine, valid_records
+from trendfold.sources.panel_store import STATE, STATE_SCHEMA, merge_records
 from trendfold.sources.tables import shared_dir
+from trendfold.sources.versioned_tables import Part, VersionedTables, Versions, parts_of
 
-BUCKETS = 64
-STATE_COLUMNS = ["asset", "date", "ret", "source", "loaded_at", "batch_id"]
 TABLES = {
-    "panel_state": "asset string, date date, ret double, source string, loaded_at timestamp_ntz, batch_id bigint",
+    STATE: STATE_SCHEMA,
     "signals": "asset string, date date, price_index double, trend double, position double",
     "strategy": "asset string, date date, strat_ret double",
     "portfolio": "date date, port_ret double, n_assets bigint",
 }
-MANIFEST = "table string, bucket int, version string"
 
 
-def bucket_of(asset) -> F.Column:
-    """Stable hash bucket of an asset code."""
-    return F.pmod(F.xxhash64(asset), F.lit(BUCKETS)).cast("int")
+def parts_from(changed: set[Part], versions: Versions) -> set[Part]:
+    """Each changed bucket's parts from its first changed year to the last year of its panel."""
+    first: dict[int, int] = {}
+    last: dict[int, int] = {}
+    for bucket, year in changed:
+        first[bucket] = min(year, first.get(bucket, year))
+    for table, bucket, year in versions:
+        if table == STATE:
+            last[bucket] = max(year, last.get(bucket, year))
+    return {(bucket, year) for bucket in first for year in range(first[bucket], last[bucket] + 1)}
 
 
 class FeedStream:
@@ -57,52 +57,12 @@ class FeedStream:
 
     def __init__(self, spark: SparkSession, root: str, *, with_signals: bool = False, with_portfolio: bool = False):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.tables = VersionedTables(spark, root, TABLES)
         self.with_signals = with_signals or with_portfolio
         self.with_portfolio = with_portfolio
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _manifest(self) -> tuple[int, str]:
-        """Number and folder name of the last manifest whose write was completed; 0 if there is none."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marks = jvm.org.apache.hadoop.fs.Path(f"{self.path('manifest')}/*/_SUCCESS")
-        found = marks.getFileSystem(conf).globStatus(marks) or []
-        names = [mark.getPath().getParent().getName() for mark in found]
-        return max(((int(name.partition("-")[0]), name) for name in names), default=(0, ""))
-
-    def _versions(self) -> dict[tuple[str, int], str]:
-        """The current version of each table's buckets."""
-        number, name = self._manifest()
-        if not number:
-            return {}
-        rows = self.spark.read.schema(MANIFEST).json(f"{self.path('manifest')}/{name}").collect()
-        return {(r["table"], r["bucket"]): r["version"] for r in rows}
-
-    def _publish(self, versions: dict[tuple[str, int], str]) -> None:
-        number = self._manifest()[0] + 1
-        rows = [(table, bucket, version) for (table, bucket), version in versions.items()]
-        target = f"{self.path('manifest')}/{number}-{uuid.uuid4().hex}"
-        self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.json(target)
-
-    def _read(self, name: str, versions: dict[tuple[str, int], str] | None = None) -> DataFrame:
-        """Table ``name`` with its ``bucket``, as ``versions`` or the last manifest has it."""
-        versions = self._versions() if versions is None else versions
-        live = [f"{version}/{bucket}" for (table, bucket), version in versions.items() if table == name]
-        schema = f"{TABLES[name]}, version string, bucket int"
-        if not live:
-            return self.spark.createDataFrame([], schema).drop("version")
-        folders = sorted({f"{self.path(name)}/version={place.partition('/')[0]}" for place in live})
-        table = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
-        return table.where(F.concat_ws("/", "version", "bucket").isin(live)).drop("version")
-
-    def _write(self, df: DataFrame, name: str, buckets: list[int], versions: dict[tuple[str, int], str]) -> None:
-        """Write new versions of ``buckets``, which ``df`` holds in full, and note them in ``versions``."""
-        version = f"v{uuid.uuid4().hex}"
-        df.write.partitionBy("bucket").parquet(f"{self.path(name)}/version={version}")
-        versions.update({(name, bucket): version for bucket in buckets})
+        return self.tables.path(name)
 
     # ------------------------------------------------------------------ one micro-batch
 
@@ -115,53 +75,44 @@ class FeedStream:
                 rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(
                     self.path("quarantine")
                 )
-            records = valid_records(batch).select(*STATE_COLUMNS).withColumn("bucket", bucket_of(F.col("asset")))
-            touched = [r["bucket"] for r in records.select("bucket").distinct().collect()]
+            records = valid_records(batch)
+            before = self.tables.versions()
+            versions = dict(before)
+            touched = merge_records(self.tables, records, versions)
             if not touched:
                 return
-            versions = self._versions()
-            state = self._read("panel_state", versions)
-            new_days = clocks.panel_days(records).join(clocks.panel_days(state), "date", "left_anti")
-            records = records.unionByName(state.where(F.col("bucket").isin(touched)))
-            merged = (
-                records.groupBy("bucket", "asset", "date")
-                .agg(F.min(F.struct(_winner_key().alias("k"), F.col("batch_id"))).alias("w"))
-                .select(
-                    "bucket",
-                    "asset",
-                    "date",
-                    F.col("w.k.ret").alias("ret"),
-                    F.col("w.k.source").alias("source"),
-                    F.col("w.k.loaded_at").alias("loaded_at"),
-                    F.col("w.batch_id").alias("batch_id"),
-                )
-            )
-            self._write(merged, "panel_state", touched, versions)
             if self.with_signals:
                 self._refresh_signals(touched, versions)
             if self.with_portfolio:
+                years = {year for _, year in touched}
+                known = self.tables.read(STATE, before, {(b, y) for _, b, y in before if y in years})
+                new_days = clocks.panel_days(records).join(clocks.panel_days(known), "date", "left_anti")
                 self._refresh_portfolio(touched, new_days, versions)
-            self._publish(versions)
+            self.tables.publish(versions)
         finally:
             batch.unpersist()
 
-    def _refresh_signals(self, touched: list[int], versions: dict[tuple[str, int], str]) -> None:
-        panel = self._read("panel_state", versions).where(F.col("bucket").isin(touched))
-        table = signals.trend_signals(clocks.drop_missing(panel.select("asset", "date", "ret")))
-        self._write(table.withColumn("bucket", bucket_of(F.col("asset"))), "signals", touched, versions)
+    def _histories(self, parts: set[Part], versions: Versions) -> DataFrame:
+        """The whole returns of all contracts in the buckets of ``parts``."""
+        buckets = {bucket for bucket, _ in parts}
+        return self.tables.read(STATE, versions, {(b, y) for _, b, y in versions if b in buckets}).select("asset", "date", "ret")
+
+    def _refresh_signals(self, touched: set[Part], versions: Versions) -> None:
+        table = signals.trend_signals(clocks.drop_missing(self._histories(touched, versions)))
+        self.tables.write(table, "signals", parts_from(touched, versions), versions)
 
-    def _refresh_portfolio(self, touched: list[int], new_days: DataFrame, versions: dict[tuple[str, int], str]) -> None:
-        panel = self._read("panel_state", versions)
+    def _refresh_portfolio(self, touched: set[Part], new_days: DataFrame, versions: Versions) -> None:
+        panel = self.tables.read(STATE, versions)
         spans = clocks.observed_span(panel).select("asset", F.explode(F.sequence("first_date", "last_date")).alias("date"))
-        covering = spans.join(new_days, "date").select(bucket_of(F.col("asset")).alias("bucket")).distinct()
-        changed = sorted({*touched, *(r["bucket"] for r in covering.collect())})
-        rets = panel.where(F.col("bucket").isin(changed)).select("asset", "date", "ret")
-        clock = clocks.calendar_clock(rets, days=clocks.panel_days(panel))
+        changed = touched | parts_of(spans.join(new_days, "date"))
+        clock = clocks.calendar_clock(self._histories(changed, versions), days=clocks.panel_days(panel))
         frame = portfolio.with_trading_vol(signals.signal_frame(clock))
         strat = portfolio.strategy_returns(frame).select("asset", "date", "strat_ret")
-        self._write(strat.withColumn("bucket", bucket_of(F.col("asset"))), "strategy", changed, versions)
-        port = portfolio.portfolio_returns(self._read("strategy", versions))
-        self._write(port.withColumn("bucket", F.lit(0)), "portfolio", [0], versions)
+        written = parts_from(changed, versions)
+        self.tables.write(strat, "strategy", written, versions)
+        years = {year for _, year in written}
+        port = portfolio.portfolio_returns(self.tables.read("strategy", versions, {(b, y) for _, b, y in versions if y in years}))
+        self.tables.write(port, "portfolio", {(0, year) for year in years}, versions)
 
     # ------------------------------------------------------------------ running the query
 
@@ -182,7 +133,7 @@ class FeedStream:
     # ------------------------------------------------------------------ reading the tables
 
     def panel(self) -> DataFrame:
-        return self._read("panel_state").select("asset", "date", "ret", "source", "loaded_at")
+        return self.tables.read(STATE).select(*PANEL_COLUMNS)
 
     def quarantine_table(self) -> DataFrame:
         schema = f"{', '.join(f'{c.name} {c.dataType.simpleString()}' for c in FEED_SCHEMA)}, reason string"
@@ -195,10 +146,10 @@ class FeedStream:
         return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
     def signals(self) -> DataFrame:
-        return self._read("signals").drop("bucket")
+        return self.tables.read("signals")
 
     def portfolio(self) -> DataFrame:
-        return self._read("portfolio").drop("bucket")
+        return self.tables.read("portfolio")
 
 
 def feed_glob(data_dir: str) -> str:
