@@ -9,6 +9,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from trendfold.llm import decontamination, language_model, mixing, near_duplicates, quality_rules, repeated_passages
@@ -163,3 +165,28 @@ def test_language_model_beats_word_shares(spark):
         assert scores[doc_id].base_score == pytest.approx(sum(math.log10(counts[w] + 1) - total for w in [*words(text), None]))
     assert sum(scores[i].score for i in new) > sum(scores[i].base_score for i in new)
     assert (10 ** model.log_class.astype(float)).sum(axis=1) == pytest.approx(1, abs=1e-4)
+
+
+def test_frequent_words_depend_on_the_word_before(spark):
+    """Made-up texts in which each noun follows a verb of its own; all words share two endings."""
+    rng = random.Random(9)
+    texts = [(i, " ".join(f"v{k}es n{k}on" for k in rng.choices(range(90), k=60))) for i in range(700)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = language_model.fit(docs)
+    assert len(model.entries.own) == 180 - language_model.COMMON
+    places = np.arange(len(model.entries.classes))
+    for c in set(model.entries.classes[language_model.CLASSES :].tolist()):
+        members = places[model.entries.classes == c]
+        for before in (0, int(members[-1])):
+            inside = language_model.log_in_class(model, members, members * 0 + c, members * 0 + before)
+            assert (10**inside).sum() == pytest.approx(1, abs=1e-4)
+
+    def hashed(word):
+        return language_model.tokens(pa.array([word]))[0][0]
+
+    known = [k for k in range(90) if {hashed(f"v{k}es"), hashed(f"n{k}on")} <= set(model.entries.own)]
+    a, b = known[:2]
+    orders = [(0, f"v{a}es n{a}on v{b}es n{b}on"), (1, f"v{a}es n{b}on v{b}es n{a}on")]
+    found = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(orders, "doc_id long, text string"), model).collect()}
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[1].score + 1
