@@ -33,8 +33,8 @@ def mixed_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenized_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the documents as token files and list what they hold."""
-    return token_files.stored_tokens(docs)
+    """Write the documents as token files, in the order of the mix, and list what they hold."""
+    return token_files.stored_tokens(docs, as_stored=True)
 
 
 STAGES = [

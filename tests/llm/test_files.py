@@ -82,3 +82,21 @@ def test_url_rules_and_learned_templates(spark):
     pages = [(i, f"http://a.net/{kind}/{i}") for i, kind in enumerate(["bad", "good"] * 200)]
     judged = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules).collect()
     assert all((r.verdict == "block") == r.path.startswith("/bad/") for r in judged)
+
+
+def test_templates_learn_from_labelled_pages(spark):
+    labels = [(f"http://b.net/{kind}/{i}", kind == "spam") for i in range(60) for kind in ("spam", "news")] + [(None, True), ("http://b.net/news/1", None)]
+    pages = [(i, f"http://b.net/{kind}/page{i}") for i, kind in enumerate(["spam", "news"] * 30)]
+    table, labelled = spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(labels, "url string, blocked boolean")
+    assert {r.verdict for r in url_filter.judge_urls(table).collect()} == {"allow"}
+    judged = url_filter.judge_urls(table, labelled=labelled).collect()
+    assert len(judged) == 60 and all((r.verdict == "block") == r.path.startswith("/spam/") for r in judged)
+
+
+def test_token_files_keep_the_stored_order(spark, tmp_path):
+    ids = [(i * 7) % 40 for i in range(40)] + [3, 3]
+    docs = spark.createDataFrame([(i, f"text {i}", "x") for i in ids], "doc_id long, text string, _metadata string")
+    docs.repartition(1).write.option("maxRecordsPerFile", 9).parquet(str(tmp_path / "docs"))
+    written = [r.doc_id for file in sorted((tmp_path / "docs").glob("*.parquet")) for r in spark.read.parquet(str(file)).collect()]
+    stored = token_files.stored_tokens(spark.read.parquet(str(tmp_path / "docs")), as_stored=True)
+    assert [r.doc_id for r in stored.orderBy("start").collect()] == written

@@ -146,6 +146,17 @@ def test_mix_meets_targets(spark):
         assert all(taken.get(i, 0) <= 3 * s for i, s in own)
 
 
+def test_mixed_documents_come_in_the_order_of_the_mix(spark):
+    texts = [(i, "word " * 300, "a" if i < 300 else "b") for i in range(800)]
+    docs = spark.createDataFrame(texts, DOCS)
+    taken = {r.doc_id: r.taken / r.size for r in mixing.taken_words(docs).collect()}
+    mixed = [(r.doc_id, r.source) for r in mixing.mixed_documents(docs).collect()]
+    assert Counter(i for i, _ in mixed) == {i: math.floor(n + 0.5) for i, n in taken.items() if n >= 0.5}
+    share = sum(source == "a" for _, source in mixed) / len(mixed)
+    for at in range(0, len(mixed) - 200, 200):
+        assert sum(source == "a" for _, source in mixed[at : at + 200]) / 200 == pytest.approx(share, abs=0.1)
+
+
 def test_mix_of_nothing(docs):
     assert mixing.mixed_documents(docs.limit(0)).isEmpty()
 

@@ -171,11 +171,16 @@ def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as the mix takes its words, rounded to whole copies.
 
-    Documents without words are in no mix.
+    Rows are sorted by the slot in which a copy begins, over all partitions, so files
+    written from them hold the sources mixed and copies apart.  Documents without words,
+    null and empty texts among them, are in no mix.
     """
-    counts = taken_words(docs).select(
-        F.col("doc_id").alias("taken_id"), F.expr("cast(round(taken / size) as int)").alias("copies")
-    ).where("copies > 0")
+    sized = Workspace(docs.sparkSession).materialize(sized_documents(docs), "documents")
+    mixed, _ = mix(sized)
+    begins = F.array_sort(F.collect_list(F.when(F.col("from_word") == 0, F.col("slot"))))
+    taken = mixed.groupBy(F.col("doc_id").alias("taken_id")).agg(F.sum("n_words").alias("taken"), begins.alias("begins"))
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    places = taken.join(sized, F.col("taken_id").eqNullSafe(F.col("doc_id"))).select("taken_id", F.slice("begins", F.lit(1), copies).alias("slots"))
     rows = docs.select(F.struct("*").alias("row"))
-    repeated = rows.join(counts, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
-    return repeated.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    repeated = rows.join(places, F.col("row.doc_id").eqNullSafe(F.col("taken_id"))).select("row", F.explode("slots").alias("slot"))
+    return repeated.repartitionByRange("slot").sortWithinPartitions("slot", "row.doc_id").select("row.*")

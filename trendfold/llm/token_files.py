@@ -157,9 +157,12 @@ class TokenFile:
         self._reader.close()
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID, as_stored: bool = False) -> DataFrame:
     """Encode ``text`` of every row and write the files, in ascending ``doc_id`` order.
 
+    With ``as_stored`` the order is that of the rows in the Parquet files from which
+    ``docs`` was read, such as a mix written in its order.
+
     Returns one row per file: ``path``, ``part`` and ``nth`` (their order), ``n_docs``
     and ``n_tokens``.  Null text is empty and gives the end id alone; null ids come
     first; rows that share an id are written one after another; an empty table
@@ -196,7 +199,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             yield close()
 
     schema = pa.schema([("path", pa.string()), ("part", pa.int32()), ("nth", pa.int32()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())])
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    places = [F.col("doc_id")]
+    if as_stored:
+        row = docs.metadataColumn("_metadata")
+        places = [row["file_name"], row["row_index"]]
+    order = [f"place{i}" for i in range(len(places))]
+    ordered = docs.select("doc_id", "text", *(place.alias(name) for place, name in zip(places, order)))
+    ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     return ordered.mapInArrow(write, "path string, part int, nth int, n_docs long, n_tokens long")
 
 
@@ -229,11 +238,11 @@ def read_token_files(files: DataFrame) -> DataFrame:
     return spread(placed).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def stored_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def stored_tokens(docs: DataFrame, tokenizer_file: str | None = None, as_stored: bool = False) -> DataFrame:
     """Write ``docs`` as token files in the shared folder and describe each document as read back."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     space = Workspace(docs.sparkSession)
-    return read_token_files(space.materialize(write_token_files(docs, space.path("tokens"), path), "token_files"))
+    return read_token_files(space.materialize(write_token_files(docs, space.path("tokens"), path, as_stored=as_stored), "token_files"))
 
 
 def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,18 +109,22 @@ def path_templates(pages: DataFrame) -> DataFrame:
     return tree.join(verdicts, _same([F.col("host"), F.col("template")], [F.col("h"), F.col("t")])).select("host", *steps, "template", "rejected")
 
 
-def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """One row per row of ``pages`` (``page_id``, ``url``): its host, path, rule, template and verdict.
 
-    Pages that a rule decides are the labelled examples for the templates, which
-    judge the rest.  Null urls and those without ``://`` have an empty host and
+    Pages that a rule decides are labelled examples for the templates, which judge the
+    rest.  ``labelled`` adds examples of your own: ``url`` and ``blocked``, a boolean.  Null urls and those without ``://`` have an empty host and
     path, and are allowed.
     """
     steps = [f"step{i}" for i in range(LEVELS)]
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = parsed.withColumn("fixed", rule_for(F.col("host"), F.col("path"), rules)).withColumns(dict(zip(steps, path_steps(F.col("path")))))
     blocked = F.when(F.col("fixed").isNotNull(), (F.col("fixed.verdict") == "block").cast("int"))
-    templates = path_templates(ruled.withColumn("blocked", blocked))
+    examples = ruled.select("host", *steps, blocked.alias("blocked"))
+    if labelled is not None:
+        own = labelled.select(host_of(F.col("url")).alias("host"), *(s.alias(n) for s, n in zip(path_steps(path_of(F.col("url"))), steps)), F.col("blocked").cast("int"))
+        examples = examples.unionByName(own)
+    templates = path_templates(examples)
     found = templates.select(*[F.col(c).alias(f"t_{c}") for c in ("host", *steps)], "template", "rejected")
     same = _same([F.col(c) for c in ("host", *steps)], [F.col(f"t_{c}") for c in ("host", *steps)])
     learned = F.when(F.col("rejected"), F.lit("block")).otherwise("allow")
