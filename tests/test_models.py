@@ -86,6 +86,13 @@ def test_logistic_fit_reaches_the_minimum(alpha, rho):
         assert np.sum(np.abs(beta[:5]) > 1e-6) < 5  # a strong L1 penalty removes features
 
 
+def test_a_group_without_training_rows_has_no_fit(spark):
+    rows = [("new", "test", 1, 0.5), *(("old", "train", 1 if i % 3 else -1, i / 10) for i in range(9))]
+    table = spark.createDataFrame(rows, "asset string, role string, label int, z double")
+    grid = [{"param_id": 7, "penalty": "l2", "alpha": 0.01, "l1_ratio": None}]
+    assert [(r.asset, r.param_id, r.n_train) for r in logistic.fit_per_asset(table, grid, ["z"]).collect()] == [("old", 7, 9)]
+
+
 def test_rank_auc_with_ties():
     assert logistic.rank_auc(np.array([0.1, 0.1, 0.3, 0.2]), np.array([1, -1, 1, -1])) == pytest.approx(0.625)
     assert logistic.rank_auc(np.array([0.1, 0.2]), np.array([1, 1])) is None

@@ -155,12 +155,12 @@ def fit_groups(scaled: DataFrame, grid: list[dict], keys: str, features: list[st
     ``keys`` names the grouping columns with their types.
     """
     feats, schema = features or Z_FEATURES, f"{keys}, {FIT_COLUMNS}"
-    names = StructType.fromDDL(keys).names
+    names, columns = StructType.fromDDL(keys).names, StructType.fromDDL(schema).names
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         train = pdf[pdf["role"] == "train"]
         if train.empty:
-            return pd.DataFrame(columns=StructType.fromDDL(schema).names)
+            return pd.DataFrame(columns=columns)
         X, y = _matrix(train, feats), train["label"].astype(float).to_numpy()
         betas = fit_grid(X, y, grid)
         return pd.DataFrame(
