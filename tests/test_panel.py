@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from trendfold.operators import clocks
 from trendfold.sources.feed import FEED_SCHEMA, load_panel, quarantine
 
 
@@ -39,3 +40,20 @@ def test_merge_rules_and_laws(spark):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, load_panel(_feed(spark, rows)).collect()))
     q = quarantine(_feed(spark, rows + rows)).collect()
     assert sorted(r["reason"] for r in q) == ["bad_date"] * 4 + ["null_date"] * 2
+
+
+def made_up_panel(spark, contracts, days):
+    first = dt.date(2001, 1, 1)
+    rows = [(f"C{c}", first + dt.timedelta(days=d), 0.01) for c in range(contracts) for d in range(days)]
+    return spark.createDataFrame(rows, "asset string, date date, ret double")
+
+
+def test_the_days_of_all_contracts_are_not_shuffled_by_date(spark):
+    clock = clocks.calendar_clock(made_up_panel(spark, 3, 40))
+    assert "SortMergeJoin" not in clock._jdf.queryExecution().executedPlan().toString()
+    assert clock.count() == 120
+
+
+def test_more_contracts_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(clocks, "CONTRACTS_PER_TASK", 2, raising=False)
+    assert clocks.calendar_clock(made_up_panel(spark, 40, 3)).rdd.getNumPartitions() == 20

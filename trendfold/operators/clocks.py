@@ -11,7 +11,10 @@ The calendar clock is built in a single shuffle by asset: a spine of
 ``(asset, date)`` on data already hash-partitioned by asset, so every window
 that follows (all of them partition by asset) reuses that partitioning.  The
 set of panel days is bounded by the calendar (about 261 rows a year), not by
-the data volume; Spark's adaptive execution broadcasts it after measuring it.
+the data volume, so it is broadcast, and the spine is not shuffled by date first.
+
+The rows are narrow when they are shuffled, and the windows then add dozens of
+columns.  The partitions are therefore counted by contracts and not by bytes.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 from trendfold.functions.dates import business_month_end
 
 KEYS = ["asset"]
+#: Contracts of one task; forty years of one are about 10,000 rows.
+CONTRACTS_PER_TASK = 32
 
 
 def drop_missing(panel: DataFrame) -> DataFrame:
@@ -54,22 +59,28 @@ def observed_span(panel: DataFrame) -> DataFrame:
     )
 
 
+def contract_partitions(panel: DataFrame) -> int:
+    """Partitions for windows over whole contracts: a task's rows stay few however many contracts there are."""
+    contracts = panel.select("asset").distinct().count()
+    cores = panel.sparkSession.sparkContext.defaultParallelism
+    return max(1, -(-contracts // CONTRACTS_PER_TASK), min(contracts, cores))
+
+
 def calendar_clock(panel: DataFrame, *, days: DataFrame | None = None, num_partitions: int | None = None) -> DataFrame:
     """Every panel day from each asset's first to last observed return, with its ret (NULL if absent).
 
     ``days`` gives the panel days where ``panel`` holds only some of the assets.  The
-    result is hash-partitioned by asset.
+    result is hash-partitioned by asset, by default into ``contract_partitions``.
     """
     span = observed_span(panel)
     days = panel_days(panel) if days is None else days
     spine = (
         span.select("asset", F.explode(F.sequence("first_date", "last_date")).alias("date"))
-        .join(days, "date")
+        .join(F.broadcast(days), "date")
         .select("asset", "date", F.lit(None).cast("double").alias("ret"), F.lit(True).alias("in_span"))
     )
     rows = panel.select("asset", "date", "ret", F.lit(False).alias("in_span"))
-    both = spine.unionByName(rows)
-    both = both.repartition(num_partitions, "asset") if num_partitions else both.repartition("asset")
+    both = spine.unionByName(rows).repartition(num_partitions or contract_partitions(panel), "asset")
     return (
         both.groupBy("asset", "date")
         .agg(F.max("ret").alias("ret"), F.max("in_span").alias("in_span"))

@@ -104,7 +104,7 @@ class FeedStream:
     def _refresh_portfolio(self, touched: set[Part], new_days: DataFrame, versions: Versions) -> None:
         panel = self.tables.read(STATE, versions)
         spans = clocks.observed_span(panel).select("asset", F.explode(F.sequence("first_date", "last_date")).alias("date"))
-        changed = touched | parts_of(spans.join(new_days, "date"))
+        changed = touched | parts_of(spans.join(F.broadcast(new_days), "date"))
         clock = clocks.calendar_clock(self._histories(changed, versions), days=clocks.panel_days(panel))
         frame = portfolio.with_trading_vol(signals.signal_frame(clock))
         strat = portfolio.strategy_returns(frame).select("asset", "date", "strat_ret")
