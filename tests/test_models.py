@@ -86,6 +86,19 @@ def test_logistic_fit_reaches_the_minimum(alpha, rho):
         assert np.sum(np.abs(beta[:5]) > 1e-6) < 5  # a strong L1 penalty removes features
 
 
+@pytest.mark.parametrize("start", [np.zeros(6), np.ones(6), np.array([1.0, -1, 0, 0, 2, 0])])
+def test_penalised_quadratic_is_solved_from_any_start(start):
+    rng = np.random.default_rng(8)
+    for lam in (0.0, 0.01, 0.3, 5.0):
+        rows = rng.normal(size=(40, 6)) @ (np.eye(6) + 0.5)
+        hess, slope = rows.T @ rows / 40, rng.normal(size=6)
+        z = logistic._lasso_point(hess, slope, lam, start)
+        pull = slope + hess @ z
+        free = np.append(z[:5] != 0, True)
+        np.testing.assert_allclose(pull[free], -lam * np.append(np.sign(z[:5]), 0)[free], atol=1e-9)
+        assert (np.abs(pull[~free]) <= lam + 1e-9).all()
+
+
 def test_a_group_without_training_rows_has_no_fit(spark):
     rows = [("new", "test", 1, 0.5), *(("old", "train", 1 if i % 3 else -1, i / 10) for i in range(9))]
     table = spark.createDataFrame(rows, "asset string, role string, label int, z double")

@@ -57,6 +57,52 @@ def objective(X: np.ndarray, y: np.ndarray, beta: np.ndarray, alpha: float, rho:
     return float(np.mean(np.logaddexp(0.0, -margin)) + alpha * (rho * np.abs(w).sum() + 0.5 * (1.0 - rho) * w @ w))
 
 
+def _loss(margin: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean logistic loss of margins and each row's probability of the wrong label."""
+    small = np.exp(-np.abs(margin))
+    loss = np.mean(np.maximum(-margin, 0.0) + np.log(1.0 + small))
+    return float(loss), np.where(margin > 0, small, 1.0) / (1.0 + small)
+
+
+def _lasso_point(hess: np.ndarray, slope: np.ndarray, lam1: float, start: np.ndarray) -> np.ndarray:
+    """The ``z`` of least ``z.hess.z / 2 + slope.z + lam1 |z|_1``, the last entry of ``z`` not penalised.
+
+    With the right signs this is one linear system.  They are taken from ``start`` and
+    mended until they agree with its solution; coordinate descent serves where that does
+    not end.
+    """
+    if lam1 == 0.0:
+        return np.linalg.solve(hess, -slope)
+    last = len(slope) - 1
+    sign = np.sign(start)
+    sign[last] = 0.0
+    used = start != 0.0
+    used[last] = True
+    for _ in range(2 * len(slope)):
+        z = np.zeros(len(slope))
+        z[used] = np.linalg.solve(hess[np.ix_(used, used)], -(slope + lam1 * sign)[used])
+        crossed = used & (z * sign < 0.0)
+        pull = slope + hess @ z
+        wanted = ~used & (np.abs(pull) > lam1 * (1.0 + 1e-12))
+        if not crossed.any() and not wanted.any():
+            return z
+        used = (used & ~crossed) | wanted
+        sign = np.where(wanted, -np.sign(pull), sign * used)
+
+    z = start.copy()
+    for _ in range(500):
+        biggest = 0.0
+        for j in range(last + 1):
+            r = slope[j] + hess[j] @ z - hess[j, j] * z[j]
+            shrunk = r if j == last else np.sign(r) * max(abs(r) - lam1, 0.0)
+            new = -shrunk / hess[j, j]
+            biggest = max(biggest, abs(new - z[j]))
+            z[j] = new
+        if biggest < 1e-15:
+            break
+    return z
+
+
 def fit_logistic(
     X: np.ndarray,
     y: np.ndarray,
@@ -67,48 +113,38 @@ def fit_logistic(
     tol: float = 1e-13,
     max_newton: int = 100,
 ) -> np.ndarray:
-    """Minimise :func:`objective` by proximal Newton steps with coordinate descent and backtracking."""
+    """Minimise :func:`objective` by proximal Newton steps with backtracking."""
     n, d = X.shape
-    Xa = np.hstack([X, np.ones((n, 1))])
+    signed = np.column_stack((X, np.ones(n))) * y[:, None]
     beta = np.zeros(d + 1) if start is None else start.astype(float).copy()
     lam1, lam2 = alpha * rho, alpha * (1.0 - rho)
-    penal = np.arange(d + 1) < d
-    f_old = objective(X, y, beta, alpha, rho)
+
+    def judged(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, p_wrong = _loss(signed @ point)
+        w = point[:d]
+        return loss + lam1 * float(np.abs(w).sum()) + 0.5 * lam2 * float(w @ w), p_wrong
+
+    f_old, p_wrong = judged(beta)
     for _ in range(max_newton):
-        margin = y * (Xa @ beta)
-        p_wrong = 0.5 * (1.0 - np.tanh(0.5 * margin))  # sigmoid(-margin), stable
-        grad = -(Xa.T @ (y * p_wrong)) / n
-        hess = (Xa.T * (p_wrong * (1.0 - p_wrong))) @ Xa / n
+        grad = -(p_wrong @ signed) / n
+        hess = (signed.T * (p_wrong * (1.0 - p_wrong))) @ signed / n
         grad[:d] += lam2 * beta[:d]
-        hess[:d, :d] += lam2 * np.eye(d)
-        hess += 1e-12 * np.eye(d + 1)
-        z = beta.copy()
-        for _ in range(500):
-            biggest = 0.0
-            for j in range(d + 1):
-                r = grad[j] + hess[j] @ (z - beta) - hess[j, j] * (z[j] - beta[j]) - hess[j, j] * beta[j]
-                if penal[j]:
-                    new = np.sign(-r) * max(abs(r) - lam1, 0.0) / hess[j, j]
-                else:
-                    new = -r / hess[j, j]
-                biggest = max(biggest, abs(new - z[j]))
-                z[j] = new
-            if biggest < 1e-15:
-                break
+        hess[range(d), range(d)] += lam2
+        hess[range(d + 1), range(d + 1)] += 1e-12
+        z = _lasso_point(hess, grad - hess @ beta, lam1, beta)
         step_dir = z - beta
         decrease = grad @ step_dir + lam1 * (np.abs(z[:d]).sum() - np.abs(beta[:d]).sum())
         step = 1.0
         while step > 1e-10:
             cand = beta + step * step_dir
-            f_new = objective(X, y, cand, alpha, rho)
+            f_new, p_new = judged(cand)
             if f_new <= f_old + 1e-4 * step * decrease + 1e-16:
                 break
             step *= 0.5
         else:
             break
-        beta = cand
         done = abs(f_old - f_new) < tol and np.max(np.abs(step * step_dir)) < 1e-9
-        f_old = f_new
+        beta, f_old, p_wrong = cand, f_new, p_new
         if done:
             break
     return beta
