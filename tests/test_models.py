@@ -106,6 +106,19 @@ def test_a_group_without_training_rows_has_no_fit(spark):
     assert [(r.asset, r.param_id, r.n_train) for r in logistic.fit_per_asset(table, grid, ["z"]).collect()] == [("old", 7, 9)]
 
 
+def test_rows_are_placed_by_each_model_without_a_sort_of_their_copies(spark):
+    rows = [("a", 0, 1.0), ("a", 1, 3.0), ("a", 2, 1.0), ("a", 3, None), ("b", 4, 1.0)]
+    models = [("a", 1, 0.5, [2.0]), ("a", 2, 0.0, [-1.0]), ("c", 1, 0.0, [1.0])]
+    table = spark.createDataFrame(rows, "asset string, row int, z double")
+    fits = spark.createDataFrame(models, "asset string, param_id long, intercept double, coef array<double>")
+    judged = logistic.judge_rows(table, fits, ["z"], keys=["asset"])
+    assert {(r.row, r.param_id): (r.margin, r.place) for r in judged.collect()} == {
+        (0, 1): (2.5, 2.5), (1, 1): (6.5, 4.0), (2, 1): (2.5, 2.5), (3, 1): (0.5, 1.0),
+        (0, 2): (-1.0, 2.5), (1, 2): (-3.0, 1.0), (2, 2): (-1.0, 2.5), (3, 2): (0.0, 4.0),
+    }
+    assert "Window" not in judged._jdf.queryExecution().toString()
+
+
 def test_rank_auc_with_ties():
     assert logistic.rank_auc(np.array([0.1, 0.1, 0.3, 0.2]), np.array([1, -1, 1, -1])) == pytest.approx(0.625)
     assert logistic.rank_auc(np.array([0.1, 0.2]), np.array([1, 1])) is None

@@ -20,6 +20,8 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -253,3 +255,29 @@ def linear_score(rows: DataFrame, coefs: DataFrame, features: Iterable[str] | No
     for k, f in enumerate(feats):
         dot = dot + F.coalesce(F.col(f), F.lit(0.0)) * F.col("coef")[k]
     return joined.withColumn("margin", dot)
+
+
+def judge_rows(rows: DataFrame, coefs: DataFrame, features: Iterable[str] | None = None, *, keys: list[str]) -> DataFrame:
+    """``rows`` once for each model of their group, with its ``param_id``, ``margin`` and ``place``.
+
+    ``place`` is the average rank of the margin among the group's rows.  A group is ranked
+    inside its task, so the repeated rows are neither sorted nor kept.
+    """
+    feats = list(features or Z_FEATURES)
+
+    def judge(tests: pa.Table, fits: pa.Table) -> pa.Table:
+        coef = np.array(fits.column("coef").to_pylist(), dtype=float).reshape(-1, len(feats))
+        margin = np.tile(fits.column("intercept").to_numpy(), (tests.num_rows, 1))
+        for k, name in enumerate(feats):
+            margin = margin + np.outer(pc.fill_null(tests.column(name), 0.0).to_numpy(), coef[:, k])
+        place = pd.DataFrame(margin).rank().to_numpy(dtype=float)
+        ids = np.tile(fits.column("param_id").to_numpy(), tests.num_rows)
+        models = pa.StructArray.from_arrays([pa.array(ids), pa.array(margin.ravel()), pa.array(place.ravel())], ["param_id", "margin", "place"])
+        starts = np.arange(tests.num_rows + 1, dtype=np.int32) * len(coef)
+        return tests.append_column("models", pa.ListArray.from_arrays(pa.array(starts, pa.int32()), models))
+
+    ship_by_value(__name__)
+    schema = StructType([*rows.schema, *StructType.fromDDL("models array<struct<param_id: bigint, margin: double, place: double>>")])
+    fitted = coefs.select(*keys, "param_id", "intercept", "coef")
+    judged = rows.groupBy(*keys).cogroup(fitted.groupBy(*keys)).applyInArrow(judge, schema)
+    return judged.select(*rows.columns, F.inline("models"))

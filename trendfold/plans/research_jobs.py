@@ -130,11 +130,9 @@ def choose_models(frame: DataFrame, grid: list[dict], scores: dict[str, Column])
         first.setdefault((g["alpha"], logistic.l1_weight(g["penalty"], g["l1_ratio"])), g)
     both = scaled.where("role = 'train'").groupBy("asset", "fold").agg(F.count_distinct("label").alias("n")).where("n = 2").drop("n")
     models = ws.materialize(logistic.fit_groups(scaled.join(both, ["asset", "fold"]), list(first.values()), "asset string, fold int"), "fold_models")
-    judged = logistic.linear_score(scaled.where("role = 'test'"), models, keys=["asset", "fold"])
     group = ["asset", "fold", "param_id"]
-    ties = F.count(F.lit(1)).over(Window.partitionBy(*group, "margin"))
-    place = F.rank().over(Window.partitionBy(*group).orderBy("margin")) + (ties - 1) / 2
-    judged = judged.withColumns({"prediction": F.when(F.col("margin") > 0, 1).otherwise(-1), "place": place})
+    judged = logistic.judge_rows(scaled.where("role = 'test'"), models, keys=["asset", "fold"])
+    judged = judged.withColumn("prediction", F.when(F.col("margin") > 0, 1).otherwise(-1))
     values = judged.groupBy(*group).agg(*(c.alias(name) for name, c in scores.items()))
     values = values.unpivot(group, list(scores), "score_name", "value").where("value is not null")
     values = ws.materialize(values, "validation_scores", keys=["asset"])
