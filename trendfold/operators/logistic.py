@@ -61,9 +61,7 @@ def objective(X: np.ndarray, y: np.ndarray, beta: np.ndarray, alpha: float, rho:
 
 def _loss(margin: np.ndarray) -> tuple[float, np.ndarray]:
     """The mean logistic loss of margins and each row's probability of the wrong label."""
-    small = np.exp(-np.abs(margin))
-    loss = np.mean(np.maximum(-margin, 0.0) + np.log(1.0 + small))
-    return float(loss), np.where(margin > 0, small, 1.0) / (1.0 + small)
+    return float(np.mean(np.logaddexp(0.0, -margin))), 0.5 * (1.0 - np.tanh(0.5 * margin))
 
 
 def _lasso_point(hess: np.ndarray, slope: np.ndarray, lam1: float, start: np.ndarray) -> np.ndarray:
