@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendfold.functions.dates import business_month_end, strict_iso_date
-from trendfold.operators.windows import Trailing, ewm_mean, ewm_std, price_index, rolling_std, rolling_sum, trailing
+from trendfold.operators.windows import PLAIN_ROWS_CONF, Trailing, ewm_mean, ewm_std, price_index, rolling_std, rolling_sum, trailing
 
 XS = [0.01, -0.02, None, 0.03, 0.01]
 
@@ -205,3 +205,18 @@ def test_trailing_windows_share_steps(spark):
                 assert (g is None) == (want[t] is None)
                 # What is behind the first value is exact to the size of the others.
                 assert g is None or g == pytest.approx(want[t], rel=1e-9, abs=1e-13)
+
+
+def test_steps_keep_forty_years_of_a_contract_as_plain_rows(spark):
+    for step in (
+        lambda df: trailing(df, [Trailing("x", 2, std="std")], keys=["asset"], order="t"),
+        lambda df: ewm_mean(df, "x", keys=["asset"], order="t", alpha=0.5),
+        lambda df: ewm_std(df, "x", keys=["asset"], order="t", alpha=0.5),
+    ):
+        session = spark.newSession()
+        step(_series(session, XS))
+        assert int(session.conf.get(PLAIN_ROWS_CONF)) > 40 * 262
+        chosen = spark.newSession()
+        chosen.conf.set(PLAIN_ROWS_CONF, "100")
+        step(_series(chosen, XS))
+        assert chosen.conf.get(PLAIN_ROWS_CONF) == "100"
