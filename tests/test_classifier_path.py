@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendfold.operators import features, logistic, portfolio, validation
 from trendfold.operators.signals import signal_frame
 from trendfold.plans import classifier_jobs
+from trendfold.sources.dimension_tables import SEARCH_GRID_SCHEMA
 
 DAYS = 900
 PAIRS = ((8, 24), (16, 48), (32, 96))
@@ -128,6 +129,15 @@ def test_fit_scores_and_trades_held_out_days(frame, feature_rows, series):
         assert want.isna().sum() == 1
 
 
+def test_few_rows_of_many_fits_are_dealt_over_tasks(spark, series, tmp_path):
+    settings = {"penalty": "l2", "alpha": 0.01}
+    spark.createDataFrame([(1, "logistic", settings)], SEARCH_GRID_SCHEMA).write.parquet(str(tmp_path / "search_grid.parquet"))
+    rows = [(asset, day.date(), float(x)) for asset, r in series.items() for day, x in r.items()]
+    study = classifier_jobs.Study(spark, str(tmp_path), spark.createDataFrame(rows, "asset string, date date, ret double"))
+    assert study.scaled.rdd.getNumPartitions() == len(series)
+    assert {(r.asset, r.fold) for r in study.scores.collect()} == {(asset, fold) for asset in series for fold in range(8)}
+
+
 def test_equal_mean_accuracies_are_ties_whatever_the_order_of_folds(spark):
     # Added in these orders, the same three numbers give sums that differ in the last digit.
     accuracies = {1: (0.3, 0.2, 0.1), 2: (0.1, 0.2, 0.3)}

@@ -28,6 +28,8 @@ RANDOM_ALPHA_LOW, RANDOM_ALPHA_HIGH = 0.00006, 0.00206
 PENALTIES = ["l1", "l2", "elasticnet"]
 # Mean accuracies that agree in so many digits are equal; the last digits depend on the order of the folds.
 TIE_DIGITS = 12
+#: Contracts that one task fits.  Each has hundreds of fits on few bytes, so partitions chosen by bytes would hold too many.
+FITTED_PER_TASK = 8
 
 
 def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,10 +224,11 @@ class Study:
         self.features = self.ws.materialize(feats, "features", keys=["asset", "date"])
         self.cands = logistic_candidates(inputs.search_grid(spark, data_dir))
         grid = logistic.grid_rows(self.cands)
-        scaled = _full_train_scaled(self.features)
+        rows = self.features.repartition(clocks.contract_partitions(self.features, FITTED_PER_TASK), "asset")
+        scaled = _full_train_scaled(rows)
         self.scaled = scaled
         self.fits = self.ws.materialize(logistic.fit_per_asset(scaled, grid), "logistic_fit", keys=["asset", "param_id"])
-        scores = logistic.validate_folds(_scaled_folds(self.features), grid)
+        scores = logistic.validate_folds(_scaled_folds(rows), grid)
         self.scores = self.ws.materialize(scores, "validation_scores", keys=["asset", "param_id", "fold"])
         self.best = best_candidates(self.scores, self.cands)
 
