@@ -59,11 +59,11 @@ def observed_span(panel: DataFrame) -> DataFrame:
     )
 
 
-def contract_partitions(panel: DataFrame, per_task: int = CONTRACTS_PER_TASK) -> int:
+def contract_partitions(panel: DataFrame, per_task: int | None = None) -> int:
     """Partitions for windows over whole contracts: a task's rows stay few however many contracts there are."""
     contracts = panel.select("asset").distinct().count()
     cores = panel.sparkSession.sparkContext.defaultParallelism
-    return max(1, -(-contracts // per_task), min(contracts, cores))
+    return max(1, -(-contracts // (per_task or CONTRACTS_PER_TASK)), min(contracts, cores))
 
 
 def calendar_clock(panel: DataFrame, *, days: DataFrame | None = None, num_partitions: int | None = None) -> DataFrame:
